@@ -66,3 +66,8 @@ def assert_same(df, tables_dir: str, sql: str, check_names: bool = True, ordered
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     for g, e in zip(got, expected):
         assert g == e, f"first differing row:\n spark  {g}\n duckdb {e}"
+
+
+def sorted_rows(df):
+    """Collected rows, normalised and in a fixed order (nulls sort last)."""
+    return sorted(spark_rows(df), key=_key)
