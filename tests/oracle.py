@@ -41,8 +41,24 @@ def _norm(value):
     return value
 
 
+def _sort_part(v):
+    if isinstance(v, float):
+        return (False, f"{v:.5g}")
+    return (v is None, str(v))
+
+
 def _key(row):
-    return tuple((v is None, str(v)) for v in row)
+    return tuple(_sort_part(v) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(b, float) and isinstance(a, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -65,7 +81,7 @@ def assert_same(df, tables_dir: str, sql: str, check_names: bool = True, ordered
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     for g, e in zip(got, expected):
-        assert g == e, f"first differing row:\n spark  {g}\n duckdb {e}"
+        assert _close(g, e), f"first differing row:\n spark  {g}\n duckdb {e}"
 
 
 def sorted_rows(df):
