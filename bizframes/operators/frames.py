@@ -71,12 +71,13 @@ def top_k(df: DataFrame, by, k: int, tie_break=None, descending: bool = True) ->
     return df.orderBy(*order).limit(k)
 
 
-def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
+def latest_per_key(df: DataFrame, keys, order_by, drop=()) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values (compared left to right).
 
     Written as ``max`` over a struct whose first fields are the ordering columns, which Spark runs as
     a partial (map-side) aggregate followed by a final one, so a key holding a large share of all rows
-    is reduced on every mapper before the shuffle instead of being sorted in one task.
+    is reduced on every mapper before the shuffle instead of being sorted in one task. Columns in
+    ``drop`` are left out of the result.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order_by = [order_by] if isinstance(order_by, str) else list(order_by)
@@ -84,10 +85,10 @@ def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
     fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)] + \
              [F.col(c).alias(f"p{i}") for i, c in enumerate(payload)]
     best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__best"))
-    cols = [F.col(k) for k in keys] + \
-           [F.col(f"__best.o{i}").alias(c) for i, c in enumerate(order_by)] + \
-           [F.col(f"__best.p{i}").alias(c) for i, c in enumerate(payload)]
-    return best.select(*cols).select(*df.columns)
+    source = {k: F.col(k) for k in keys}
+    source.update({c: F.col(f"__best.o{i}") for i, c in enumerate(order_by)})
+    source.update({c: F.col(f"__best.p{i}") for i, c in enumerate(payload)})
+    return best.select(*[source[c].alias(c) for c in df.columns if c not in drop])
 
 
 def stamp(df: DataFrame, at, name: str = "Updated time") -> DataFrame:

@@ -24,7 +24,7 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys, order_by=None) ->
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order_by = [] if order_by is None else ([order_by] if isinstance(order_by, str) else list(order_by))
-    stacked = (target.withColumn(_SOURCE, F.lit(0))
-               .unionByName(updates.withColumn(_SOURCE, F.lit(1)), allowMissingColumns=True))
-    winners = latest_per_key(stacked, keys, order_by + [_SOURCE])
-    return winners.drop(_SOURCE)
+    cols = target.columns
+    stacked = target.select(*cols, F.lit(0).alias(_SOURCE)).union(
+        updates.select(*cols, F.lit(1).alias(_SOURCE)))
+    return latest_per_key(stacked, keys, order_by + [_SOURCE], drop=[_SOURCE])

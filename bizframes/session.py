@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution (coalescing, skew-join splitting),
 # UTC dates, and no web UI.
@@ -66,3 +66,16 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the work root, for one run's staged data."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work folder and read it back.
+
+    Used where a plan would otherwise repeat a costly subplan (self-joins of an intermediate result)
+    or where lineage must be cut; unlike ``localCheckpoint`` the data lives in the shared folder, so
+    it survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -3,10 +3,13 @@
 A store is a Parquet folder partitioned by a column derived from the key (a hash bucket of the key,
 or the month of a dated key), so an update set maps to a known set of partitions. An upsert
 
-1. stages the deduplicated updates under the session's work folder (cutting their lineage, so
-   the update plan runs once),
-2. reads only the touched partitions of the store and merges them with the updates,
-3. writes the merged partitions to a second staging folder (never overwriting a path it reads),
+1. stages the deduplicated updates, partitioned like the store, under the session's work folder
+   (cutting their lineage, so the update plan runs once);
+2. lists the staged partition folders (a file-system listing, no Spark job) and reads only those
+   partitions of the store, by path and with the store's schema, so a store with thousands of
+   partitions is neither listed nor scanned as a whole;
+3. merges them with the updates and writes the merged partitions to a second staging folder
+   (never overwriting a path it reads);
 4. swaps them in with a dynamic partition overwrite, which replaces exactly those partitions.
 
 Untouched partitions are never read or written. Re-applying the same updates gives the same rows.
@@ -28,48 +31,79 @@ def hash_bucket(cols, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def store_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Names (``col=value``) of the partition folders directly under ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    prefix = partition_col + "="
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_col: str,
-                 partition_value: Column, order_by=None) -> DataFrame:
-    """Upsert ``updates`` into the store at ``path`` and return the updates as staged.
+def read_partitions(spark: SparkSession, path: str, names, schema) -> DataFrame:
+    """Only the named partition folders of a store, with its schema (no inference, no full listing)."""
+    paths = [f"{path}/{n}" for n in names]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
-    ``partition_value`` computes the partition from the key columns, so every version of a key
-    lives in one partition. ``order_by`` picks the winner among several updates of one key (and
-    against stored rows carrying the same columns); without it each key must occur once.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    staged_updates = fresh_dir(spark, "upsert-updates")
-    incoming = updates.withColumn(partition_col, partition_value)
-    if order_by:
-        incoming = latest_per_key(incoming, keys, order_by)
-    incoming.write.partitionBy(partition_col).parquet(staged_updates)
-    staged = spark.read.parquet(staged_updates)
 
+def merge_staged(spark: SparkSession, staged_path: str, path: str, keys, partition_col: str,
+                 order_by=None) -> None:
+    """Merge updates already staged (partitioned like the store) into the store at ``path``."""
+    staged = spark.read.parquet(staged_path)
     if not store_exists(spark, path):
         staged.write.partitionBy(partition_col).parquet(path)
-        return staged
-
-    touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+        return
+    touched = partition_dirs(spark, staged_path, partition_col)
     if not touched:
-        return staged
-    current = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+        return
+    schema = staged.schema
+    stored = set(partition_dirs(spark, path, partition_col))
+    existing = [n for n in touched if n in stored]
+    current = read_partitions(spark, path, existing, schema) if existing else \
+        spark.createDataFrame([], schema)
     merged = merge_by_key(current, staged.select(*current.columns), keys, order_by)
     staged_merged = fresh_dir(spark, "upsert-merged")
     merged.write.partitionBy(partition_col).parquet(staged_merged)
-    (spark.read.parquet(staged_merged).select(*current.columns).write
+    (spark.read.schema(schema).parquet(staged_merged).select(*current.columns).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    return staged
+
+
+def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_col: str,
+                 partition_value: Column, order_by=None) -> None:
+    """Upsert ``updates`` into the store at ``path``.
+
+    ``partition_value`` computes the partition from the key columns, so every version of a key
+    lives in one partition. ``order_by`` picks the winner among several updates of one key (and
+    against stored rows carrying the same columns); without it each key must occur once. A store
+    that does not exist yet is written directly.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    incoming = updates.withColumn(partition_col, partition_value)
+    if order_by:
+        incoming = latest_per_key(incoming, keys, order_by)
+    if not store_exists(spark, path):
+        incoming.write.partitionBy(partition_col).parquet(path)
+        return
+    staged_updates = fresh_dir(spark, "upsert-updates")
+    incoming.write.partitionBy(partition_col).parquet(staged_updates)
+    merge_staged(spark, staged_updates, path, keys, partition_col, order_by)
 
 
 def append_snapshot(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> None:
