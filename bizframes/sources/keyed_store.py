@@ -17,6 +17,8 @@ Untouched partitions are never read or written. Re-applying the same updates giv
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,19 @@ def read_partitions(spark: SparkSession, path: str, names, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
-def merge_staged(spark: SparkSession, staged_path: str, path: str, keys, partition_col: str,
+def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_col: str,
                  order_by=None) -> None:
-    """Merge updates already staged (partitioned like the store) into the store at ``path``."""
-    staged = spark.read.parquet(staged_path)
+    """Merge updates already staged (partitioned like the store) into the store at ``path``.
+
+    ``staged_path`` may be a list of staged folders (several update sets, such as consecutive days);
+    they are merged in one pass, ``order_by`` deciding between them as between them and the store.
+    """
+    staged_paths = [staged_path] if isinstance(staged_path, str) else list(staged_path)
+    staged = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in staged_paths])
     if not store_exists(spark, path):
         staged.write.partitionBy(partition_col).parquet(path)
         return
-    touched = partition_dirs(spark, staged_path, partition_col)
+    touched = sorted({n for p in staged_paths for n in partition_dirs(spark, p, partition_col)})
     if not touched:
         return
     schema = staged.schema

@@ -28,11 +28,20 @@ def test_matches_reference_sql_on_odd_rows(spark, name):
     assert_same(getattr(jobs, name)(spark, folder), folder, SQL[name])
 
 
-def test_incremental_upsert_equals_one_shot_load(spark, tiny_dir):
-    got = jobs.claims_incremental_upsert(spark, tiny_dir, start_day="20250701")
+@pytest.mark.parametrize("days_per_merge", [1, 5])
+def test_incremental_upsert_equals_one_shot_load(spark, tiny_dir, days_per_merge):
+    got = jobs.claims_incremental_upsert(spark, tiny_dir, start_day="20250701", days_per_merge=days_per_merge)
     assert_same(got, tiny_dir, SQL["claims_incremental_upsert"])
 
 
+def test_replaying_merged_days_changes_nothing(spark, tiny_dir):
+    store = fresh_dir(spark, "claims-replay")
+    first = sorted_rows(jobs.claims_incremental_upsert(spark, tiny_dir, store_path=store, start_day="20250601"))
+    again = sorted_rows(jobs.claims_incremental_upsert(spark, tiny_dir, store_path=store, start_day="20250601",
+                                                       days_per_merge=1))
+    assert first == again
+
+
 def test_second_load_changes_nothing(spark, tiny_dir):
     store = fresh_dir(spark, "claims-twice")
     first = sorted_rows(jobs.claims_load(spark, tiny_dir, store_path=store))
