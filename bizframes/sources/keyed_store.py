@@ -66,7 +66,10 @@ def read_partitions(spark: SparkSession, path: str, names, schema) -> DataFrame:
 
 def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_col: str,
                  order_by=None) -> None:
-    """Merge updates already staged (partitioned like the store) into the store at ``path``.
+    """Merge updates already staged into the store at ``path``.
+
+    The staged rows are either partitioned like the store (the touched partitions are then found by
+    listing folders) or carry the partition value as a column.
 
     ``staged_path`` may be a list of staged folders (several update sets, such as consecutive days);
     they are merged in one pass, ``order_by`` deciding between them as between them and the store.
@@ -76,7 +79,12 @@ def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_co
     if not store_exists(spark, path):
         staged.write.partitionBy(partition_col).parquet(path)
         return
-    touched = sorted({n for p in staged_paths for n in partition_dirs(spark, p, partition_col)})
+    if partition_col in staged.columns and not partition_dirs(spark, staged_paths[0], partition_col):
+        # Staged as plain files with the partition value as a column: ask the data (at most one
+        # small row per store partition comes back).
+        touched = sorted(f"{partition_col}={r[0]}" for r in staged.select(partition_col).distinct().collect())
+    else:
+        touched = sorted({n for p in staged_paths for n in partition_dirs(spark, p, partition_col)})
     if not touched:
         return
     schema = staged.schema
