@@ -140,6 +140,12 @@ def _grid_reader(sheet: str):
     return read
 
 
+def sheet_grids(files: DataFrame, sheet: str) -> DataFrame:
+    """The named sheet of each workbook in ``files`` (columns ``path`` and ``content``, as the
+    ``binaryFile`` source gives them) as text grids, in the layout of :func:`read_sheet_grids`."""
+    return files.select("path", "content").mapInPandas(_grid_reader(sheet), GRID_SCHEMA)
+
+
 def read_sheet_grids(spark: SparkSession, path: str, sheet: str, glob: str | None = None) -> DataFrame:
     """Every workbook under ``path``: the named sheet without a header, as text grids.
 
@@ -150,7 +156,7 @@ def read_sheet_grids(spark: SparkSession, path: str, sheet: str, glob: str | Non
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         files = files.option("pathGlobFilter", glob)
-    return files.load(path).select("path", "content").mapInPandas(_grid_reader(sheet), GRID_SCHEMA)
+    return sheet_grids(files.load(path), sheet)
 
 
 def _table_reader(required: list[str], lower: bool):
