@@ -81,7 +81,7 @@ def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejec
         chosen = [r.path for r in newest_new_files(batch, logged).collect()]
         if not chosen:
             return
-        grids = sheet_grids(session.read.format("binaryFile").load(*chosen), sheet).select(
+        grids = sheet_grids(session.read.format("binaryFile").load(chosen), sheet).select(
             F.col("folder").alias("feed"), "file_name", "row_no", "cells", "error")
         at = F.lit(session.range(1).select(F.current_timestamp()).first()[0])
         good = stamp(grids.where(F.col("error").isNull()).drop("error"), at, CAPTURE_COLUMN)
