@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from bizframes.plans.claims import cleaning as cl
 from bizframes.plans.claims import jobs, reference_sql
