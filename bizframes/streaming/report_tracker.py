@@ -9,7 +9,8 @@ Report files are downloaded into one folder per feed. The stream lists new workb
    logged over a newer one;
 3. reads the ``Shop Ranking`` sheet of just those workbooks (at most one per feed) as text grids,
    prepends one capture time, and writes them as the batch's own partition of the log; workbooks
-   without the sheet go to the rejects log with the reason.
+   without the sheet go to the rejects log with the reason, and the logged file names go to a
+   small index that step 2 reads.
 
 A replayed batch overwrites its own partition, so the log holds each batch once; the checkpoint
 records which files each batch took, so a restart neither skips nor repeats a file.
@@ -25,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bizframes.functions import report_version
 from bizframes.operators.frames import stamp
 from bizframes.plans.tracker.reports import REPORT_PREFIX
-from bizframes.sources.keyed_store import append_snapshot, store_exists
+from bizframes.session import stage
+from bizframes.sources.keyed_store import append_snapshot, partition_dirs
 from bizframes.sources.workbooks import sheet_grids
 
 RANKING_SHEET = "Shop Ranking"
@@ -69,25 +71,34 @@ def newest_new_files(files: DataFrame, logged: DataFrame | None, prefix: str = R
 
 def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejects_path: str,
                          checkpoint: str, sheet: str = RANKING_SHEET, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                         available_now: bool = True, processing_time: str | None = None,
+                         index_path: str | None = None) -> StreamingQuery:
     """Start the tracker; returns the running query (``available_now`` drains and stops,
-    ``processing_time`` polls on a schedule instead)."""
+    ``processing_time`` polls on a schedule instead).
+
+    ``index_path`` (default: beside the log, suffixed ``-files``) keeps one row per logged file and
+    batch, so deciding what is new reads that small index rather than the log's rows.
+    """
+    index = index_path or f"{log_path.rstrip('/')}-files"
+
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        logged = session.read.parquet(log_path) if store_exists(session, log_path) else None
-        if logged is not None:
-            logged = logged.where(F.col("batch_id") != F.lit(batch_id))
+        logged = None
+        if partition_dirs(session, index, "batch_id"):
+            logged = session.read.parquet(index).where(F.col("batch_id") != F.lit(batch_id))
         # At most one path per feed comes back to the driver, to read only those workbooks.
         chosen = [r.path for r in newest_new_files(batch, logged).collect()]
         if not chosen:
             return
-        grids = sheet_grids(session.read.format("binaryFile").load(chosen), sheet).select(
-            F.col("folder").alias("feed"), "file_name", "row_no", "cells", "error")
+        # Parsed once, then written to the log, the rejects and the index.
+        grids = stage(sheet_grids(session.read.format("binaryFile").load(chosen), sheet).select(
+            F.col("folder").alias("feed"), "file_name", "row_no", "cells", "error"), "report-tracker-grids")
         at = F.lit(session.range(1).select(F.current_timestamp()).first()[0])
-        good = stamp(grids.where(F.col("error").isNull()).drop("error"), at, CAPTURE_COLUMN)
+        ok = grids.where(F.col("error").isNull()).drop("error")
         bad = grids.where(F.col("error").isNotNull()).select("feed", "file_name", F.col("error").alias("reason"))
-        append_snapshot(good, log_path, batch_id)
+        append_snapshot(stamp(ok, at, CAPTURE_COLUMN), log_path, batch_id)
         append_snapshot(bad, rejects_path, batch_id)
+        append_snapshot(ok.select("feed", "file_name").distinct(), index, batch_id)
 
     writer = (report_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream
               .foreachBatch(log_batch).option("checkpointLocation", checkpoint))
