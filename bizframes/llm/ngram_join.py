@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizframes.llm.components import connected_components
+from bizframes.llm.components import Forest, connected_components
 from bizframes.session import stage
 from bizframes.sources.tables import load_table
 
@@ -186,16 +186,6 @@ def _prefixes(percent: int):
     return run
 
 
-class _Forest:
-    def __init__(self, n: int):
-        self.up = list(range(n))
-
-    def root(self, x: int) -> int:
-        while self.up[x] != x:
-            self.up[x] = x = self.up[self.up[x]]
-        return x
-
-
 def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect every linked pair of these documents, one less than the members of each component.
 
@@ -210,7 +200,7 @@ def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
     rank[np.lexsort((distinct, shared["found"][first]))] = np.arange(len(distinct))
     code = rank[code]
     crossing = len(np.unique(parts)) > 1
-    forest, mark, links = _Forest(len(docs)), np.zeros(len(distinct), bool), []
+    forest, mark, links = Forest(len(docs)), np.zeros(len(distinct), bool), []
     by_token: dict[int, list[int]] = {}
     groups: dict[tuple, int] = {}
     members: list[list[int]] = []
