@@ -154,16 +154,34 @@ def _shared_in_shard(shards: int):
         shared = np.empty(len(tokens), _SHARED)
         shared["token"], shared["found"][order] = tokens, np.repeat(runs, runs)
         several = shared["found"] > 1
-        lens = np.bincount(owner[several], minlength=int(leads.sum()))
-        some = lens > 0
         mine = prints % np.uint64(shards) == np.uint64(here)
-        none = pa.nulls(int(mine.sum()), pa.binary())
-        return pa.table({
-            "doc": pa.array(np.concatenate([ids[mine], ids[leads][some]])),
-            "leader": pa.chunked_array([pa.array(leader[mine]), pa.nulls(int(some.sum()), pa.int64())]).combine_chunks(),
-            "n": pa.array(np.concatenate([sizes[mine], sizes[leads][some]])),
-            "shared": pa.chunked_array([none, _lists(shared[several], lens[some])]).combine_chunks(),
-        })
+        members = pa.table({"doc": ids[mine], "leader": leader[mine], "n": sizes[mine]})
+        # Packed by parts of the documents, so that the number of rows doesn't grow with documents and shards.
+        heads = np.stack([ids[leads], sizes[leads], np.bincount(owner[several], minlength=int(leads.sum()))], axis=1)
+        part = heads[:, 0] % shards
+        order, kept = np.argsort(part, kind="stable"), shared[several]
+        kept = kept[np.argsort(part[owner[several]], kind="stable")]
+        heads, part = heads[order], part[order]
+        cuts = np.searchsorted(part, np.arange(shards + 1))
+        ends = np.concatenate([[0], np.cumsum(heads[:, 2])])[cuts]
+        packed = pa.table({"part": pa.array(range(shards), pa.int32()), "heads": pa.array([heads[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
+                           "shared": pa.array([kept[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())})
+        return pa.concat_tables([members, packed], promote_options="default").select(["doc", "leader", "n", "part", "heads", "shared"])
+    return run
+
+
+def _able_to_link(percent: int):
+    """All shards' shared shingles of a part of the documents to the sets that hold enough of them."""
+    def run(table: pa.Table) -> pa.Table:
+        heads = np.frombuffer(b"".join(table["heads"].to_pylist()), np.int64).reshape(-1, 3)
+        shared = np.frombuffer(b"".join(table["shared"].to_pylist()), _SHARED)
+        docs, first, slot = np.unique(heads[:, 0], return_index=True, return_inverse=True)
+        sizes, owner = heads[first, 1], np.repeat(slot, heads[:, 2])
+        counts = np.bincount(owner, minlength=len(docs))
+        able = (counts > 0) & (counts * 100 >= sizes * percent)
+        keep = np.flatnonzero(able[owner])
+        keep = keep[np.argsort(owner[keep], kind="stable")]
+        return pa.table({"doc": docs[able], "n": sizes[able].astype(np.int32), "shared": _lists(shared[keep], counts[able])})
     return run
 
 
@@ -257,10 +275,9 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body")).where("doc is not null")
     blocks = rows.mapInArrow(_packed_blocks(width, shards), "shard int, docs binary, lens binary, tokens binary")
-    counted = stage(blocks.groupBy("shard").applyInArrow(_shared_in_shard(shards), "doc long, leader long, n int, shared binary"), "shingles")
-    owners = counted.where("shared is null").select("doc", "leader", "n")
-    able = stage(counted.where("shared is not null").groupBy("doc").agg(F.first("n").alias("n"), F.listagg("shared").alias("shared"))
-                 .where(F.octet_length("shared") / _SHARED.itemsize * 100 >= F.col("n") * percent), "shingle-sets")
+    counted = stage(blocks.groupBy("shard").applyInArrow(_shared_in_shard(shards), "doc long, leader long, n int, part int, heads binary, shared binary"), "shingles")
+    owners = counted.where("part is null").select("doc", "leader", "n")
+    able = stage(counted.where("part is not null").groupBy("part").applyInArrow(_able_to_link(percent), "doc long, n int, shared binary"), "shingle-sets")
 
     prefixes = stage(able.mapInArrow(_prefixes(percent), "doc long, n int, prefix array<long>")
                      .withColumns({"print": F.xxhash64("prefix"), "print2": F.hash("prefix")}), "prefixes")
