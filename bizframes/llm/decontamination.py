@@ -7,8 +7,8 @@ it: a fingerprint within 23 bits of an item differs from it by at most two bits
 eight bytes finds all items in that radius. A candidate then counts only if the weighted Jaccard
 similarity of its shingles with the item's is high enough.
 
-Windows that hold none of an item's shingles have similarity zero and get no fingerprint, which spares
-almost all of a corpus. Items are taken in slices of bounded size, so any number of them can be checked.
+Windows with fewer shingles of any item than the similarity needs get no fingerprint, which spares almost
+all of a corpus and loses no match. Items are taken in slices of bounded size, so any number of them can be checked.
 """
 
 from __future__ import annotations
@@ -99,13 +99,19 @@ class ItemIndex:
         out ^= out >> np.uint64(31)
         return np.where(whole, out | np.uint64(1), np.uint64(0))
 
+    def is_known(self, shingles: np.ndarray) -> np.ndarray:
+        """Which shingles occur in any item."""
+        if not len(self.known):
+            return np.zeros(len(shingles), bool)
+        return self.known[np.searchsorted(self.known, shingles).clip(max=len(self.known) - 1)] == shingles
+
     def matches(self, text: str, percent: int) -> list[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window of each item that the text contains."""
         words = words_of(text)
         known_ids = self.ids(words)
         shingles = self.shingles(known_ids)
         at = np.flatnonzero(shingles)
-        at = at[np.isin(shingles[at], self.known)] if len(at) else at
+        at = at[self.is_known(shingles[at])]
         if not len(at):
             return []
         best: dict[int, tuple[float, int, int]] = {}
@@ -120,7 +126,7 @@ class ItemIndex:
         return [(item, *found) for item, found in sorted(best.items())]
 
     def _match_stretch(self, shingles: np.ndarray, low: int, percent: int, best: dict) -> None:
-        hits = np.concatenate([[0], np.cumsum(np.isin(shingles, self.known))])
+        hits = np.concatenate([[0], np.cumsum(self.is_known(shingles))])
         # In parts, so that the votes of a long stretch are never all held at once.
         part = 20_000
         for begin in range(0, len(shingles), part):
@@ -129,16 +135,17 @@ class ItemIndex:
             for size, (items, contents, prints, blocks) in self.by_size.items():
                 span = size - WIDTH + 1
                 starts = np.arange(min(part, len(here) - span + 1))
-                starts = starts[hits[begin + starts + span] > hits[begin + starts]]
+                needed = -(-2 * span * percent // (100 + percent))
+                starts = starts[hits[begin + starts + span] - hits[begin + starts] >= needed]
                 if not len(starts):
                     continue
                 marks = fingerprints(votes[starts + span] - votes[starts])
                 found = np.zeros((len(starts), len(items)), bool)
                 for block in range(8):
                     found |= blocks[block, marks[:, block]]
-                for s, i in np.argwhere(found):
-                    if int(np.bitwise_count(marks[s] ^ prints[i]).sum()) > RADIUS:
-                        continue
+                at, of = np.nonzero(found)
+                near = np.bitwise_count(marks[at] ^ prints[of]).sum(axis=1) <= RADIUS
+                for s, i in zip(at[near].tolist(), of[near].tolist()):
                     window = Counter(here[starts[s]:starts[s] + span].tolist())
                     both = (window & contents[i]).total()
                     similarity = both / (2 * span - both)
