@@ -18,7 +18,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -166,14 +166,15 @@ class ClassModel:
 
     def log10_gain(self, before: np.ndarray, true: np.ndarray) -> np.ndarray:
         """How much likelier, in log10, each class is after its predecessors than by frequency alone."""
-        predicted = sum(self._stepped[j][before[j]] for j in range(BEFORE))
+        stepped = self._stepped
+        predicted = sum(stepped[j][before[j]] for j in range(BEFORE))
         scores = predicted @ self.outputs.T
         scores += self.bias
         chosen = scores[np.arange(len(true)), true]
         np.exp(scores, out=scores)
         return (chosen - np.log(scores @ self.noise)) / np.float32(np.log(10))
 
-    @property
+    @cached_property
     def _stepped(self) -> np.ndarray:
         return self.inputs @ self.steps
 

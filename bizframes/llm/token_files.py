@@ -213,7 +213,7 @@ def read_token_files(keys: DataFrame, shards: DataFrame, bounds: list[int]) -> D
                     ids = [reader.ids(o, n).astype("<u4").tobytes() for o, n in zip(offsets[found].tolist(), lengths[found].tolist())]
                     yield pa.RecordBatch.from_arrays([pa.array(keys[part][found]), pa.array(bases[part][found] + offsets[found]), pa.array(ids, pa.binary())], names=["key", "start", "ids"])
     wanted = keys.toDF("key").select(F.col("key").cast("long")).where("key is not null").distinct().mapInArrow(shard_of, "key long, shard int")
-    return wanted.join(placed, "shard").sortWithinPartitions("path", "key").mapInArrow(look_up, "key long, start long, ids binary")
+    return wanted.repartition(len(bounds) + 1, "shard").join(placed, "shard").sortWithinPartitions("path", "key").mapInArrow(look_up, "key long, start long, ids binary")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from bizframes.session import fresh_dir, stage
 from bizframes.sources.tables import load_table
 
 MAGIC = b"\x1f\x8b\x08"
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 FILE_BYTES = 256 << 20
 LINE = b"\r\n"
 RECORD_SCHEMA = "path string, offset long, record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -152,8 +152,9 @@ def read_archives(files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow)
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     arrow = pa.schema([(n, kinds[k]) for n, k in (c.split(" ") for c in RECORD_SCHEMA.split(", "))])
-    # Neighbouring ranges of a file go to different tasks.
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD_SCHEMA)
+    # A task for each few ranges: their rows are tiny, so Spark would put them all in one.
+    tasks = (files.agg(F.sum("bytes")).first()[0] or 0) // RANGE_BYTES + 1
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, RECORD_SCHEMA)
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
