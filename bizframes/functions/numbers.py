@@ -13,7 +13,7 @@ from bizframes.functions._util import as_col
 
 # Plain decimal text: optional sign, digits, optional decimal point and digits. Anything else
 # (thousands separators, 'NaN', trailing letters, empty text) is not a number.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def to_number(col, default: float | None = 0.0) -> Column:

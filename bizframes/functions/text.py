@@ -23,8 +23,11 @@ def map_values(col, mapping: dict, default=None) -> Column:
 
 
 def composite_key(*cols, sep: str = "_") -> Column:
-    """Join key parts with ``sep`` (``A_1``, ``5_2_20250614``); parts are cast to text."""
-    return F.concat_ws(sep, *[as_col(c).cast("string") for c in cols])
+    """Join key parts with ``sep`` (``A_1``, ``5_2_20250614``); parts are cast to text.
+
+    A null part is empty text, so keys that differ in which part is null stay different.
+    """
+    return F.concat_ws(sep, *[F.coalesce(as_col(c).cast("string"), F.lit("")) for c in cols])
 
 
 def band(col, bands, default: str) -> Column:

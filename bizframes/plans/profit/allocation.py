@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bizframes.functions import (composite_key, dampen, dampen_condition, format_date, line_profit,
                                  month_of, nan_to_null)
-from bizframes.operators.quality import require_single_version
+from bizframes.operators.quality import require_unique
 from bizframes.sources.keyed_store import read_store, write_upsert
 from bizframes.sources.tables import scan_date_range
 
@@ -57,9 +57,8 @@ def stored_monthly(unit_profit: DataFrame, start, end) -> DataFrame:
 
 
 def require_one_version(monthly: DataFrame) -> None:
-    """Fail listing product-country-months that hold more than one unit profit."""
-    require_single_version(monthly.withColumn("month", month_of("date")), MONTH_KEY,
-                           ["quantity", "unit_profit"], what="stored monthly unit profit")
+    """Fail listing product-country-months that have more than one row, whatever day it is dated."""
+    require_unique(monthly.withColumn("month", month_of("date")), MONTH_KEY, what="conflicting rows of stored monthly unit profit")
 
 
 def dampened_monthly(monthly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_co
     staged_paths = [staged_path] if isinstance(staged_path, str) else list(staged_path)
     staged = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in staged_paths])
     if not store_exists(spark, path):
-        staged.write.partitionBy(partition_col).parquet(path)
+        first = latest_per_key(staged, keys, order_by) if order_by else staged
+        first.write.partitionBy(partition_col).parquet(path)
         return
     if partition_col in staged.columns and not partition_dirs(spark, staged_paths[0], partition_col):
         # Staged as plain files with the partition value as a column: ask the data (at most one

@@ -14,7 +14,6 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -74,6 +73,7 @@ def iter_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[t
     """``(sheet row number, cell texts)`` for every row holding a cell; gaps become ``''`` and trailing
     empty cells are dropped."""
     with book.open(part) as fh:
+        row_no = 0
         for _, elem in ET.iterparse(fh, events=("end",)):
             if elem.tag != f"{_MAIN}row":
                 continue
@@ -96,7 +96,7 @@ def iter_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[t
                     else:
                         text = raw
                 cells[col] = text
-            row_no = int(elem.get("r")) if elem.get("r") else None
+            row_no = int(elem.get("r")) if elem.get("r") else row_no + 1
             elem.clear()
             while cells and cells.get(max(cells), "") == "":
                 cells.pop(max(cells))
@@ -107,8 +107,7 @@ def iter_rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[t
 
 
 def _file_name(path: str) -> tuple[str, str]:
-    decoded = unquote(path)
-    parts = decoded.rstrip("/").split("/")
+    parts = path.rstrip("/").split("/")
     return parts[-2] if len(parts) > 1 else "", parts[-1]
 
 

@@ -4,10 +4,10 @@ Report files are downloaded into one folder per feed. The stream lists new workb
 ``binaryFile`` source (paths only; no content is read while listing). Each micro-batch:
 
 1. parses the new file names into report date and copy number and keeps valid names;
-2. per feed, takes the newest new file (date, then copy number, then name), and keeps it only when
-   it is newer than every file already logged for that feed, so an old file landing late is not
-   logged over a newer one;
-3. reads the ``Shop Ranking`` sheet of just those workbooks (at most one per feed) as text grids,
+2. goes through each feed's new files in landing order and keeps those that are newer (date, then copy
+   number, then name) than every file landed before them, so an old file landing late is not logged,
+   and the log does not depend on how files were split into batches;
+3. reads the ``Shop Ranking`` sheet of just those workbooks as text grids,
    prepends one capture time, and writes them as the batch's own partition of the log; workbooks
    without the sheet go to the rejects log with the reason, and the logged file names go to a
    small index that step 2 reads.
@@ -18,7 +18,7 @@ records which files each batch took, so a restart neither skips nor repeats a fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,9 +39,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def _path_part(index: int):
-    """A decoded part of the file URL (``-1`` the file name, ``-2`` its folder)."""
-    part = F.element_at(F.split(F.col("path"), "/"), index)
-    return F.url_decode(F.regexp_replace(part, r"\+", "%2B"))
+    """A part of the file path (``-1`` the file name, ``-2`` its folder)."""
+    return F.element_at(F.split(F.col("path"), "/"), index)
 
 
 def report_file_stream(spark: SparkSession, landing: str, glob: str = "*.xlsx",
@@ -53,20 +52,21 @@ def report_file_stream(spark: SparkSession, landing: str, glob: str = "*.xlsx",
     return reader.load(f"{landing.rstrip('/')}/*").select("path", "modificationTime")
 
 
-def newest_new_files(files: DataFrame, logged: DataFrame | None, prefix: str = REPORT_PREFIX) -> DataFrame:
-    """Per feed, the newest valid file among ``files`` when it beats every file in ``logged``."""
-    parsed = files.select("path", _path_part(-2).alias("feed"), _path_part(-1).alias("file_name")) \
-        .withColumn("v", report_version("file_name", prefix)).where("v.valid")
+def new_record_files(files: DataFrame, logged: DataFrame | None, prefix: str = REPORT_PREFIX) -> DataFrame:
+    """The valid files among ``files`` that beat every file landed before them in their feed, ``logged`` ones included.
+
+    ``files`` has ``path`` and ``modificationTime``, which gives the landing order.
+    """
     version = F.struct("v.report_date", "v.copy_no", "file_name")
-    best = parsed.groupBy("feed").agg(F.max(F.struct(version.alias("version"), "path")).alias("b")) \
-        .select("feed", "b.version", "b.path")
+    parsed = (files.select("path", "modificationTime", _path_part(-2).alias("feed"), _path_part(-1).alias("file_name"))
+              .withColumn("v", report_version("file_name", prefix)).where("v.valid").withColumn("version", version))
+    earlier = Window.partitionBy("feed").orderBy("modificationTime", "path").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = parsed.withColumn("best", F.max("version").over(earlier)).where("best is null or version > best")
     if logged is None:
-        return best.select("feed", "path")
-    seen = (logged.select("feed", "file_name").distinct()
-            .withColumn("v", report_version("file_name", prefix))
-            .groupBy("feed").agg(F.max(F.struct("v.report_date", "v.copy_no", "file_name")).alias("seen")))
-    return (best.join(seen, "feed", "left")
-            .where(F.col("seen").isNull() | (F.col("version") > F.col("seen"))).select("feed", "path"))
+        return ranked.select("feed", "path")
+    seen = (logged.select("feed", "file_name").distinct().withColumn("v", report_version("file_name", prefix))
+            .groupBy("feed").agg(F.max(version).alias("seen")))
+    return ranked.join(seen, "feed", "left").where("seen is null or version > seen").select("feed", "path")
 
 
 def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejects_path: str,
@@ -86,8 +86,8 @@ def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejec
         logged = None
         if partition_dirs(session, index, "batch_id"):
             logged = session.read.parquet(index).where(F.col("batch_id") != F.lit(batch_id))
-        # At most one path per feed comes back to the driver, to read only those workbooks.
-        chosen = [r.path for r in newest_new_files(batch, logged).collect()]
+        # The paths of a batch's chosen files come back to the driver, to read only those workbooks.
+        chosen = [r.path for r in new_record_files(batch, logged).collect()]
         if not chosen:
             return
         # Parsed once, then written to the log, the rejects and the index.

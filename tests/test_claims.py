@@ -96,3 +96,12 @@ def test_load_fails_without_required_column(spark):
     sheet = _sheet(spark, [("A", "", "", "", "", "", "", "", "f", 2)]).drop("claim_amount")
     with pytest.raises(ValueError, match="claim_amount"):
         cl.type_claims(sheet)
+
+
+def test_numbers_and_keys_keep_odd_values_apart(spark):
+    from pyspark.sql import functions as F
+
+    from bizframes.functions import composite_key, to_number
+    row = spark.range(1).select(to_number(F.lit("12\n")).alias("broken"), to_number(F.lit("12")).alias("whole"),
+                                composite_key(F.lit("1"), F.lit(None), F.lit("2")).alias("a"), composite_key(F.lit("1"), F.lit("2"), F.lit(None)).alias("b")).first()
+    assert (row.broken, row.whole) == (0.0, 12.0) and row.a != row.b
