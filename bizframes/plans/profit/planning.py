@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bizframes.functions import month_start, unit_rate
 from bizframes.operators import timeseries as ts
 from bizframes.operators.quality import DataQualityError, duplicate_rows, key_counts
+from bizframes.session import stage
 
 PLAN_KEY = ["sku", "month", "year", "country_id"]
 PLAN_COLUMNS = ["workbook", "sheet", "row_no", "sku", "quantity", "revenue", "profit", "month", "year",
@@ -126,8 +127,9 @@ def level_mean_tables(median_filled: DataFrame) -> DataFrame:
 
 
 def gap_filled(grid: DataFrame) -> DataFrame:
-    """Trailing-median fill, then group and brand monthly means."""
-    return ts.fill_by_hierarchy(trailing_median_filled(grid), "unit_profit", FILL_LEVELS, FILL_WITHIN) \
+    """Trailing-median fill, then group and brand monthly means. The median fill is staged, as each
+    level reads it again."""
+    return ts.fill_by_hierarchy(stage(trailing_median_filled(grid), "median-filled"), "unit_profit", FILL_LEVELS, FILL_WITHIN) \
         .select(*GRID_COLUMNS)
 
 

@@ -10,21 +10,31 @@ or the month of a dated key), so an update set maps to a known set of partitions
    partitions is neither listed nor scanned as a whole;
 3. merges them with the updates and writes the merged partitions to a second staging folder
    (never overwriting a path it reads);
-4. swaps them in with a dynamic partition overwrite, which replaces exactly those partitions.
+4. notes that folder in the store, swaps its partitions in with a dynamic partition overwrite, which
+   replaces exactly those partitions, and clears the note and both staging folders.
 
 Untouched partitions are never read or written. Re-applying the same updates gives the same rows.
+A swap that was interrupted is repeated from its note by the next upsert, before anything else; until
+then readers may miss the partition that was being replaced. An interrupted first write is completed
+by repeating it. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizframes.operators.frames import latest_per_key
 from bizframes.operators.merge import merge_by_key
-from bizframes.session import fresh_dir
+from bizframes.session import fresh_dir, remove_own_dir
+
+# Notes kept in the store's folder; Spark's readers skip names with a leading underscore.
+LAYOUT_NOTE = "_layout.json"
+SWAP_NOTE = "_swap.json"
 
 
 def hash_bucket(cols, buckets: int) -> Column:
@@ -39,9 +49,55 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def _read_note(spark: SparkSession, path: str, name: str) -> dict | None:
+    """A note's content; None when it is missing or was cut off while being written."""
+    fs, note = _fs(spark, f"{path}/{name}")
+    if not fs.exists(note):
+        return None
+    stream = fs.open(note)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def _write_note(spark: SparkSession, path: str, name: str, content: dict) -> None:
+    fs, note = _fs(spark, f"{path}/{name}")
+    stream = fs.create(note, True)
+    stream.write(bytearray(json.dumps(content), "utf-8"))
+    stream.close()
+
+
 def store_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    """Whether a first write into the store was completed."""
+    fs, done = _fs(spark, f"{path}/_SUCCESS")
+    return _read_note(spark, path, LAYOUT_NOTE) is not None or fs.exists(done)
+
+
+def store_buckets(spark: SparkSession, path: str, default: int) -> int:
+    """The number of hash buckets the store was created with; ``default`` for a new store."""
+    return (_read_note(spark, path, LAYOUT_NOTE) or {}).get("buckets") or default
+
+
+def _replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df``, replacing exactly the partitions it has rows in."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def _create(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, buckets: int | None) -> None:
+    _replace_partitions(rows.hint("rebalance", F.col(partition_col)), path, partition_col)
+    _write_note(spark, path, LAYOUT_NOTE, {"buckets": buckets})
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Swap in the merged partitions that the store's note names, if any, and clear the note."""
+    swap = _read_note(spark, path, SWAP_NOTE)
+    if swap:
+        merged = spark.read.schema(StructType.fromJson(swap["schema"])).parquet(swap["merged"])
+        _replace_partitions(merged, path, swap["partition_col"])
+        _write_note(spark, path, SWAP_NOTE, {})
 
 
 def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> list[str]:
@@ -65,7 +121,7 @@ def read_partitions(spark: SparkSession, path: str, names, schema) -> DataFrame:
 
 
 def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_col: str,
-                 order_by=None) -> None:
+                 order_by=None, buckets: int | None = None) -> None:
     """Merge updates already staged into the store at ``path``.
 
     The staged rows are either partitioned like the store (the touched partitions are then found by
@@ -73,12 +129,14 @@ def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_co
 
     ``staged_path`` may be a list of staged folders (several update sets, such as consecutive days);
     they are merged in one pass, ``order_by`` deciding between them as between them and the store.
+    A store that does not exist yet is created from them, with ``buckets`` as its number of buckets.
     """
+    finish_swap(spark, path)
     staged_paths = [staged_path] if isinstance(staged_path, str) else list(staged_path)
     staged = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in staged_paths])
     if not store_exists(spark, path):
         first = latest_per_key(staged, keys, order_by) if order_by else staged
-        first.write.partitionBy(partition_col).parquet(path)
+        _create(spark, first, path, partition_col, buckets)
         return
     if partition_col in staged.columns and not partition_dirs(spark, staged_paths[0], partition_col):
         # Staged as plain files with the partition value as a column: ask the data (at most one
@@ -95,31 +153,38 @@ def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_co
         spark.createDataFrame([], schema)
     merged = merge_by_key(current, staged.select(*current.columns), keys, order_by)
     staged_merged = fresh_dir(spark, "upsert-merged")
-    merged.write.partitionBy(partition_col).parquet(staged_merged)
-    (spark.read.schema(schema).parquet(staged_merged).select(*current.columns).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    # Rows are gathered by partition first, so a store partition gets a few large files.
+    merged.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staged_merged)
+    order = [c for c in current.columns if c != partition_col] + [partition_col]
+    _write_note(spark, path, SWAP_NOTE, {"merged": staged_merged, "partition_col": partition_col,
+                                         "schema": StructType([schema[c] for c in order]).jsonValue()})
+    finish_swap(spark, path)
+    remove_own_dir(spark, staged_merged)
 
 
 def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_col: str,
-                 partition_value: Column, order_by=None) -> None:
+                 partition_value: Column | int, order_by=None) -> None:
     """Upsert ``updates`` into the store at ``path``.
 
     ``partition_value`` computes the partition from the key columns, so every version of a key
-    lives in one partition. ``order_by`` picks the winner among several updates of one key (and
-    against stored rows carrying the same columns); without it each key must occur once. A store
-    that does not exist yet is written directly.
+    lives in one partition. A number means so many hash buckets of the key; the store remembers it,
+    and later upserts use the remembered number whatever they ask for. ``order_by`` picks the winner
+    among several updates of one key (and against stored rows carrying the same columns); without it
+    each key must occur once. A store that does not exist yet is written directly.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    buckets = None
+    if isinstance(partition_value, int):
+        buckets = store_buckets(spark, path, partition_value)
+        partition_value = hash_bucket(keys, buckets)
     incoming = updates.withColumn(partition_col, partition_value)
-    if order_by:
-        incoming = latest_per_key(incoming, keys, order_by)
     if not store_exists(spark, path):
-        incoming.write.partitionBy(partition_col).parquet(path)
+        _create(spark, latest_per_key(incoming, keys, order_by) if order_by else incoming, path, partition_col, buckets)
         return
     staged_updates = fresh_dir(spark, "upsert-updates")
-    incoming.write.partitionBy(partition_col).parquet(staged_updates)
+    incoming.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staged_updates)
     merge_staged(spark, staged_updates, path, keys, partition_col, order_by)
+    remove_own_dir(spark, staged_updates)
 
 
 def append_snapshot(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> None:
