@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizframes.operators.frames import normalize_columns
+
 FIRST_DATA_RECORD = 2
 
 
@@ -70,8 +72,13 @@ def with_file_name(df: DataFrame, file_col: str = "export_file") -> DataFrame:
 
 
 def read_sheet_exports(spark: SparkSession, path: str, columns, glob: str | None = "*.csv",
-                       file_col: str = "export_file", row_col: str = "export_row") -> DataFrame:
-    """All export files under ``path``: the declared text columns, then file name and record number."""
-    scanned = with_file_name(csv_reader(spark, columns, glob).csv(path), file_col)
+                       file_col: str = "export_file", row_col: str = "export_row", headers: dict | None = None) -> DataFrame:
+    """All export files under ``path``: the declared text columns, then file name and record number.
+
+    ``headers`` maps the files' own headers to columns; a file with other headers fails the read.
+    """
+    own = {column: header for header, column in (headers or {}).items()}
+    scanned = with_file_name(csv_reader(spark, [own.get(c, c) for c in columns], glob).csv(path), file_col)
+    scanned = normalize_columns(scanned, headers)
     numbered = with_record_numbers(scanned, file_col, row_col)
     return numbered.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns], file_col, row_col)

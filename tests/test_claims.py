@@ -7,7 +7,7 @@ import pytest
 from bizframes.plans.claims import cleaning as cl
 from bizframes.plans.claims import jobs, reference_sql
 from bizframes.session import fresh_dir
-from tests.conftest import odd_dir
+from tests.conftest import odd_dir, scratch
 from tests.oracle import assert_same, sorted_rows
 
 SQL = reference_sql()
@@ -105,3 +105,18 @@ def test_numbers_and_keys_keep_odd_values_apart(spark):
     row = spark.range(1).select(to_number(F.lit("12\n")).alias("broken"), to_number(F.lit("12")).alias("whole"),
                                 composite_key(F.lit("1"), F.lit(None), F.lit("2")).alias("a"), composite_key(F.lit("1"), F.lit("2"), F.lit(None)).alias("b")).first()
     assert (row.broken, row.whole) == (0.0, 12.0) and row.a != row.b
+
+
+def test_exports_with_the_sheets_own_headers_load(spark, tiny_dir):
+    order = spark.read.parquet(f"{tiny_dir}/shop_orders.parquet").where("sales_channel_id > 0").first().order_id
+    folder = scratch()
+    header = "Order ID,Claim date,Claim type,Sub claim type,Case amount,Cashflow Type,Claim amount,reason"
+    # An invented claim on a real order.
+    with open(f"{folder}/claims_20250301_000.csv", "w") as f:
+        f.write(f"{header}\n{order},2025-03-01,t,Damaged Item,12.5,In,10,late\n")
+    rows = jobs.claims_load(spark, tiny_dir, exports_dir=folder).collect()
+    assert [(r.id, r.case_amount, r.reason) for r in rows] == [(f"{order}_1", 12.5, "late")]
+    with open(f"{folder}/claims_20250302_000.csv", "w") as f:
+        f.write("Order ID,Claim date\nx,y\n")
+    with pytest.raises(Exception):
+        jobs.claims_load(spark, tiny_dir, exports_dir=folder)
