@@ -2,21 +2,21 @@
 
 Two documents link when their sets of ``width``-word shingles reach the similarity. The join is exact:
 
-1. Each document becomes a set of 64-bit shingle hashes. The hashes go to shards by value, packed in
-   blocks of many documents, and each shard counts in how many different sets a shingle occurs.
-   Documents with equal sets are collapsed there to the smallest id, so a group of copies, however
-   large, is one set from then on.
-2. Only shingles found in several sets can lie in an intersection. A document whose shared shingles
+1. Each document becomes a set of 64-bit shingle hashes, named by a fingerprint of the whole set, so
+   that a group of copies, however large, is one set from then on. The hashes go to shards by value,
+   packed in blocks of many sets, and each shard counts in how many sets a shingle occurs. A shard gets
+   only the sets that have shingles there, so more shards make each of them smaller.
+2. Only shingles found in several sets can lie in an intersection. A set whose shared shingles
    are too few for the similarity has no partner and leaves the join; most documents do.
 3. The others order their shingles from rare to frequent. Linked sets must share a shingle in their
-   prefixes (the first ``n - ceil(t * n) + 1``). Documents with the same prefix and size form one
+   prefixes (the first ``n - ceil(t * n) + 1``). Sets with the same prefix and size form one
    group, and groups that share a prefix shingle are gathered into clusters by connected components,
    so links need no row for each pair.
 4. In each cluster, group pairs that share a prefix shingle and have compatible sizes are expanded,
    and their members are verified by exact intersection unless they are connected already. Clusters
    too large for one task are cut into chunks, and each pair of chunks is a task of its own.
 
-The links that remain form the components of the result.
+The links that remain form the components of the result, each named by the smallest id in it.
 """
 
 from __future__ import annotations
@@ -79,23 +79,39 @@ def shingle_sets(texts: list[bytes], width: int, hashes: WordHashes) -> list[np.
 
 
 def _packed_blocks(width: int, shards: int):
-    """Arrow batches of (id, text) to one row for each shard and block of documents."""
+    """Arrow batches of (id, text) to one row for each block of documents and shard that it has shingles for.
+
+    One of a block's rows also lists the id, set and size of all its documents.
+    """
+    columns = ("members", "keys", "sizes", "lens", "tokens")
+
     def block(ids: list[int], texts: list[bytes], hashes: WordHashes) -> pa.RecordBatch:
         sets = shingle_sets(texts, width, hashes)
         sizes = np.array([len(s) for s in sets], np.int32)
-        prints = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
-        tokens = np.concatenate(sets)
+        keys = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
+        members = np.array(ids, np.int64).tobytes() + keys.tobytes() + sizes.tobytes()
+        listed_in = xxhash.xxh3_64_intdigest(members) % shards
+        keys, first = np.unique(keys, return_index=True)
+        sizes, tokens = sizes[first], np.concatenate([sets[i] for i in first])
         shard = (((tokens >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.uint16 if shards < 65536 else np.int64)
         order = np.argsort(shard, kind="stable")
-        owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
-        tokens, cuts = tokens[order], np.searchsorted(shard[order], np.arange(shards + 1))
-        rows = {"shard": [], "docs": [], "lens": [], "tokens": []}
-        head = np.array(ids, np.int64).tobytes() + prints.tobytes() + sizes.tobytes()
-        for s in range(shards):
-            lens = np.bincount(owner[cuts[s]:cuts[s + 1]], minlength=len(sets)).astype(np.int32)
-            for name, value in zip(rows, (s, head, lens.tobytes(), tokens[cuts[s]:cuts[s + 1]].tobytes())):
+        owner = np.repeat(np.arange(len(keys)), sizes)[order]
+        tokens, shard = tokens[order], shard[order]
+        # Runs of one set's shingles in one shard. Only the first run of a set tells the set's size.
+        new = np.ones(len(tokens), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (shard[1:] != shard[:-1])
+        starts = np.flatnonzero(new)
+        lens, owner = np.diff(np.append(starts, len(tokens))).astype(np.int32), owner[starts]
+        told, at = np.zeros(len(starts), np.int32), np.unique(owner, return_index=True)[1]
+        told[at] = sizes[owner[at]]
+        keys, cuts = keys[owner], np.searchsorted(shard, np.arange(shards + 1))
+        runs = np.searchsorted(starts, cuts)
+        rows = {"shard": [], **{c: [] for c in columns}}
+        for s in np.union1d(np.flatnonzero(np.diff(cuts)), [listed_in]).astype(int).tolist():
+            own = slice(runs[s], runs[s + 1])
+            for name, value in zip(rows, (s, members if s == listed_in else b"", keys[own].tobytes(), told[own].tobytes(), lens[own].tobytes(), tokens[cuts[s]:cuts[s + 1]].tobytes())):
                 rows[name].append(value)
-        return pa.RecordBatch.from_pydict(rows, schema=pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("docs", "lens", "tokens"))]))
+        return pa.RecordBatch.from_pydict(rows, schema=pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in columns)]))
 
     def run(batches):
         hashes = WordHashes()
@@ -121,30 +137,19 @@ def _lists(values: np.ndarray, lens: np.ndarray) -> pa.Array:
 
 
 def _shared_in_shard(shards: int):
-    """All blocks of one shard to the shingles that several sets hold, and to each document's copy group.
+    """All blocks of one shard to the shingles that several sets hold, and to the documents listed there.
 
-    Every document is listed in every shard, so all shards pick the same document of a copy group;
-    the group itself is reported by one of them.
+    Equal sets have the same shingles in a shard, so one of them stands for all.
     """
     def run(table: pa.Table) -> pa.Table:
-        here = table["shard"][0].as_py()
-        ids, prints, sizes = [], [], []
-        for head in table["docs"].to_pylist():
-            n = len(head) // 20
-            ids.append(np.frombuffer(head, np.int64, n))
-            prints.append(np.frombuffer(head, np.uint64, n, 8 * n))
-            sizes.append(np.frombuffer(head, np.int32, n, 16 * n))
-        ids, prints, sizes = map(np.concatenate, (ids, prints, sizes))
-        counts = np.frombuffer(b"".join(table["lens"].to_pylist()), np.int32)
-        order = np.lexsort((ids, sizes, prints))
-        first = np.ones(len(ids), bool)
-        first[1:] = (np.diff(prints[order]) != 0) | (np.diff(sizes[order]) != 0)
-        first |= sizes[order] == 0
-        leader = np.empty(len(ids), np.int64)
-        leader[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))]
-        leads = np.zeros(len(ids), bool)
-        leads[order[first]] = True
-        tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64)
+        listed = [(np.frombuffer(x, np.int64, len(x) // 20), np.frombuffer(x, np.int64, len(x) // 20, len(x) // 20 * 8), np.frombuffer(x, np.int32, len(x) // 20, len(x) // 20 * 16))
+                  for x in table["members"].to_pylist() if x]
+        members = pa.table(dict(zip(("doc", "key", "n"), map(np.concatenate, zip(*listed))))) if listed else \
+            pa.table({"doc": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "n": pa.array([], pa.int32())})
+        keys, sizes, counts, tokens = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
+                                       (("keys", np.int64), ("sizes", np.int32), ("lens", np.int32), ("tokens", np.uint64)))
+        leads = np.zeros(len(keys), bool)
+        leads[np.unique(keys, return_index=True)[1]] = True
         tokens = tokens[np.repeat(leads, counts)]
         owner = np.repeat(np.arange(leads.sum(), dtype=np.int32), counts[leads])
         order = np.argsort(tokens)
@@ -154,34 +159,34 @@ def _shared_in_shard(shards: int):
         shared = np.empty(len(tokens), _SHARED)
         shared["token"], shared["found"][order] = tokens, np.repeat(runs, runs)
         several = shared["found"] > 1
-        mine = prints % np.uint64(shards) == np.uint64(here)
-        members = pa.table({"doc": ids[mine], "leader": leader[mine], "n": sizes[mine]})
-        # Packed by parts of the documents, so that the number of rows doesn't grow with documents and shards.
-        heads = np.stack([ids[leads], sizes[leads], np.bincount(owner[several], minlength=int(leads.sum()))], axis=1)
+        # Packed by parts of the sets, so that the number of rows doesn't grow with sets and shards.
+        heads = np.stack([keys[leads], sizes[leads], np.bincount(owner[several], minlength=int(leads.sum()))], axis=1)
         part = heads[:, 0] % shards
         order, kept = np.argsort(part, kind="stable"), shared[several]
         kept = kept[np.argsort(part[owner[several]], kind="stable")]
+        order = order[heads[order, 1:].any(axis=1)]
         heads, part = heads[order], part[order]
         cuts = np.searchsorted(part, np.arange(shards + 1))
         ends = np.concatenate([[0], np.cumsum(heads[:, 2])])[cuts]
         packed = pa.table({"part": pa.array(range(shards), pa.int32()), "heads": pa.array([heads[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
                            "shared": pa.array([kept[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())})
-        return pa.concat_tables([members, packed], promote_options="default").select(["doc", "leader", "n", "part", "heads", "shared"])
+        return pa.concat_tables([members, packed], promote_options="default").select(["doc", "key", "n", "part", "heads", "shared"])
     return run
 
 
 def _able_to_link(percent: int):
-    """All shards' shared shingles of a part of the documents to the sets that hold enough of them."""
+    """All shards' shared shingles of a part of the sets to those sets that hold enough of them."""
     def run(table: pa.Table) -> pa.Table:
         heads = np.frombuffer(b"".join(table["heads"].to_pylist()), np.int64).reshape(-1, 3)
         shared = np.frombuffer(b"".join(table["shared"].to_pylist()), _SHARED)
-        docs, first, slot = np.unique(heads[:, 0], return_index=True, return_inverse=True)
-        sizes, owner = heads[first, 1], np.repeat(slot, heads[:, 2])
-        counts = np.bincount(owner, minlength=len(docs))
+        keys, slot = np.unique(heads[:, 0], return_inverse=True)
+        sizes, owner = np.zeros(len(keys), np.int64), np.repeat(slot, heads[:, 2])
+        np.maximum.at(sizes, slot, heads[:, 1])
+        counts = np.bincount(owner, minlength=len(keys))
         able = (counts > 0) & (counts * 100 >= sizes * percent)
         keep = np.flatnonzero(able[owner])
         keep = keep[np.argsort(owner[keep], kind="stable")]
-        return pa.table({"doc": docs[able], "n": sizes[able].astype(np.int32), "shared": _lists(shared[keep], counts[able])})
+        return pa.table({"key": keys[able], "n": sizes[able].astype(np.int32), "shared": _lists(shared[keep], counts[able])})
     return run
 
 
@@ -200,12 +205,12 @@ def _prefixes(percent: int):
                 # Shingles that no other set holds come first in the order and match nothing.
                 keep = n - _needed(n, percent) + 1 - (n - len(shared))
                 rows.append(shared["token"][np.lexsort((shared["token"], shared["found"]))][:keep].view(np.int64).tolist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("n"), pa.array(rows, pa.list_(pa.int64()))], names=["doc", "n", "prefix"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(rows, pa.list_(pa.int64()))], names=["key", "n", "prefix"])
     return run
 
 
-def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect every linked pair of these documents, one less than the members of each component.
+def verified_links(keys: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect every linked pair of these sets, one less than the members of each component.
 
     ``sets`` hold the shared shingles and how many sets hold each. When ``parts`` has two values, only
     pairs across them are compared.
@@ -218,7 +223,7 @@ def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
     rank[np.lexsort((distinct, shared["found"][first]))] = np.arange(len(distinct))
     code = rank[code]
     crossing = len(np.unique(parts)) > 1
-    forest, mark, links = Forest(len(docs)), np.zeros(len(distinct), bool), []
+    forest, mark, links = Forest(len(keys)), np.zeros(len(distinct), bool), []
     by_token: dict[int, list[int]] = {}
     groups: dict[tuple, int] = {}
     members: list[list[int]] = []
@@ -240,7 +245,7 @@ def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
             common = np.add.reduceat(mark[np.concatenate([code[starts[y]:starts[y + 1]] for y in some])].astype(np.int32), np.concatenate([[0], np.cumsum(lens[some])[:-1]]))
             for y, both in zip(some, common.tolist()):
                 if 100 * both >= percent * (n + int(sizes[y]) - both) and forest.root(x) != forest.root(y):
-                    links.append((int(docs[x]), int(docs[y])))
+                    links.append((int(keys[x]), int(keys[y])))
                     forest.up[forest.root(y)] = forest.root(x)
         mark[own] = False
         key = (n, *prefix)
@@ -255,7 +260,7 @@ def verified_links(docs: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
 
 def _links_in_task(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        links = verified_links(table["doc"].to_numpy(), table["n"].to_numpy(), [np.frombuffer(x, _SHARED) for x in table["shared"].to_pylist()],
+        links = verified_links(table["key"].to_numpy(), table["n"].to_numpy(), [np.frombuffer(x, _SHARED) for x in table["shared"].to_pylist()],
                                table["part"].to_numpy(), percent)
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -274,21 +279,21 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body")).where("doc is not null")
-    blocks = rows.mapInArrow(_packed_blocks(width, shards), "shard int, docs binary, lens binary, tokens binary")
-    counted = stage(blocks.groupBy("shard").applyInArrow(_shared_in_shard(shards), "doc long, leader long, n int, part int, heads binary, shared binary"), "shingles")
-    owners = counted.where("part is null").select("doc", "leader", "n")
-    able = stage(counted.where("part is not null").groupBy("part").applyInArrow(_able_to_link(percent), "doc long, n int, shared binary"), "shingle-sets")
+    blocks = rows.mapInArrow(_packed_blocks(width, shards), "shard int, members binary, keys binary, sizes binary, lens binary, tokens binary")
+    counted = stage(blocks.groupBy("shard").applyInArrow(_shared_in_shard(shards), "doc long, key long, n int, part int, heads binary, shared binary"), "shingles")
+    members = counted.where("part is null").select("doc", "key", "n")
+    able = stage(counted.where("part is not null").groupBy("part").applyInArrow(_able_to_link(percent), "key long, n int, shared binary"), "shingle-sets")
 
-    prefixes = stage(able.mapInArrow(_prefixes(percent), "doc long, n int, prefix array<long>")
+    prefixes = stage(able.mapInArrow(_prefixes(percent), "key long, n int, prefix array<long>")
                      .withColumns({"print": F.xxhash64("prefix"), "print2": F.hash("prefix")}), "prefixes")
     same = ["n", "print", "print2"]
-    groups = prefixes.groupBy(*same).agg(F.min("doc").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
+    groups = prefixes.groupBy(*same).agg(F.min("key").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     postings = groups.select("group", F.explode("prefix").alias("token"))
     hubs = postings.groupBy("token").agg(F.min("group").alias("hub"), F.count("*").alias("groups")).where("groups > 1")
     clusters = connected_components(postings.join(hubs, "token").select("group", "hub"), "group", "hub")
     clustered = (groups.join(clusters.withColumnRenamed("node", "group"), "group", "left").where("component is not null or members > 1")
                  .select(*same, F.coalesce("component", "group").alias("cluster")))
-    placed = stage(prefixes.join(clustered, same).select("doc", "cluster").join(able, "doc"), "clustered-sets")
+    placed = stage(prefixes.join(clustered, same).select("key", "cluster").join(able, "key"), "clustered-sets")
 
     # Small clusters share tasks; a large one is cut into chunks, with a task for each pair of them.
     sizes = placed.groupBy("cluster").agg(F.sum(F.octet_length("shared") / _SHARED.itemsize).alias("shingles")) \
@@ -297,12 +302,16 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     together = F.array(F.struct(F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("of"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
     apart = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1),
                         lambda other: F.struct(F.col("cluster").alias("of"), F.least("part", other).alias("i"), F.greatest("part", other).alias("j")))
-    work = (placed.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int"))
+    work = (placed.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int"))
             .withColumn("task", F.explode(F.when(F.col("chunks") == 1, together).otherwise(apart))))
-    links = work.select("task", "doc", "n", "shared", "part").groupBy("task").applyInArrow(_links_in_task(percent), "a long, b long")
-    components = connected_components(links, "a", "b")
-    return (owners.join(components.withColumnRenamed("node", "leader"), "leader", "left")
-            .select(F.col("doc").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "leader").alias("component_id")))
+    links = work.select("task", "key", "n", "shared", "part").groupBy("task").applyInArrow(_links_in_task(percent), "a long, b long")
+    components = connected_components(links, "a", "b").withColumnRenamed("node", "key")
+    sets = (members.where("n > 0").groupBy("key").agg(F.min("doc").alias("least")).join(components, "key", "left")
+            .select("key", "least", F.coalesce("component", "key").alias("component")))
+    # Written first, so that the join can split a component that holds much of the corpus.
+    names = stage(sets.groupBy("component").agg(F.min("least").alias("component_id")), "component-names")
+    return (members.join(sets.join(names, "component").select("key", "component_id"), "key", "left")
+            .select(F.col("doc").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from bizframes.llm import ngram_join
 from bizframes.llm.ngram_join import document_near_duplicates, ngram_components
 from bizframes.sources.tables import load_table
@@ -64,6 +66,19 @@ def test_components_equal_all_pairs(spark, monkeypatch):
     assert as_dict(ngram_components(docs, 4, 85)) == brute_force(rows, 4, 85)
 
 
+def test_more_shards_make_each_smaller():
+    """A shard gets nothing of documents without shingles there, and a block's copies only once."""
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.random()) for _ in range(9)).encode() for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(600)), "body": texts + texts[:1] * 300})
+
+    def largest(shards):
+        blocks = pa.Table.from_batches(ngram_join._packed_blocks(5, shards)(iter([batch])))
+        assert sum(len(x) for x in blocks["tokens"].to_pylist()) == 300 * 5 * 8
+        return max(sum(len(row[c]) for c in row if c not in ("shard", "members")) for row in blocks.to_pylist())
+    assert largest(400) < largest(20) / 5
+
+
 def test_empty_table_and_missing_ids(spark):
     assert ngram_components(spark.createDataFrame([], SCHEMA)).count() == 0
     got = ngram_components(spark.createDataFrame([(None, "a b", 1, 1), (3, "a b", 1, 1)], SCHEMA)).collect()
