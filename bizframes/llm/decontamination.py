@@ -5,7 +5,8 @@ words gets a 64-bit SimHash of its five-word shingles, weighted by how often the
 fingerprints are indexed by each of their eight bytes, every byte with all values within two bits of
 it: a fingerprint within 23 bits of an item differs from it by at most two bits in some byte, so a look-up of
 eight bytes finds all items in that radius. A candidate then counts only if the weighted Jaccard
-similarity of its shingles with the item's is high enough.
+similarity of its shingles with the item's is high enough. A text shorter than the item is one window
+as a whole, so an item that was cut short is found as well.
 
 Windows with fewer shingles of any item than the similarity needs get no fingerprint, which spares almost
 all of a corpus and loses no match. Items are taken in slices of bounded size, so any number of them can be checked.
@@ -133,9 +134,11 @@ class ItemIndex:
             here = shingles[begin:begin + part + self.longest]
             votes = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(simhash_votes(here), axis=0, dtype=np.int32)])
             for size, (items, contents, prints, blocks) in self.by_size.items():
-                span = size - WIDTH + 1
+                whole = size - WIDTH + 1
+                # Fewer shingles than the item has: the text is shorter, and its only window.
+                span = min(whole, len(shingles))
                 starts = np.arange(min(part, len(here) - span + 1))
-                needed = -(-2 * span * percent // (100 + percent))
+                needed = -(-(span + whole) * percent // (100 + percent))
                 starts = starts[hits[begin + starts + span] - hits[begin + starts] >= needed]
                 if not len(starts):
                     continue
@@ -148,9 +151,9 @@ class ItemIndex:
                 for s, i in zip(at[near].tolist(), of[near].tolist()):
                     window = Counter(here[starts[s]:starts[s] + span].tolist())
                     both = (window & contents[i]).total()
-                    similarity = both / (2 * span - both)
-                    if 100 * both >= percent * (2 * span - both) and similarity > best.get(items[i], (0,))[0]:
-                        best[items[i]] = (similarity, low + begin + int(starts[s]), size)
+                    similarity = both / (span + whole - both)
+                    if 100 * both >= percent * (span + whole - both) and similarity > best.get(items[i], (0,))[0]:
+                        best[items[i]] = (similarity, low + begin + int(starts[s]), span + WIDTH - 1)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
@@ -158,7 +161,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     """One row for each document and benchmark item that it contains; clean documents have none.
 
     ``similarity`` is that of the best window, which starts at word ``first_word`` and has ``n_words``
-    words. Null and empty texts match nothing, as do items without an id or with fewer than five words.
+    words: as many as the item, or the whole text if that is shorter. Null and empty texts match nothing, as do items without an id or with fewer than five words.
     Rows without an id are left out. Repeated rows each give their matches.
     """
     spark = docs.sparkSession

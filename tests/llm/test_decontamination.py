@@ -20,9 +20,11 @@ def every_window(docs, items, percent=80):
             n = len(wanted)
             if n < 5 or not set(shingles(wanted)) & set(shingles(words)):
                 continue
-            for at in range(len(words) - n + 1):
-                both = (shingles(words[at:at + n]) & shingles(wanted)).total()
-                if both and 100 * both >= percent * (2 * (n - 4) - both):
+            # A text shorter than the item is one window.
+            for at in range(max(1, len(words) - n + 1)):
+                window = shingles(words[at:at + n])
+                both = (window & shingles(wanted)).total()
+                if both and 100 * both >= percent * (window.total() + n - 4 - both):
                     found.add((d, i))
     return found
 
@@ -37,13 +39,24 @@ def test_windows_with_changes(spark):
         for _ in range(d // 30):
             words[rng.randrange(len(words))] = word()
         docs.append((d, " ".join(word() for _ in range(rng.randrange(80))) + " ... " + ", ".join(words).upper() + "!\n" + " ".join(word() for _ in range(rng.randrange(60)))))
+    # Texts that are an item without its last words.
+    cut = [(2000 + 10 * i + k, " ".join(words_of(text)[:-k])) for i, text in items[:30] for k in (1, 3, 8, 20)]
+    docs += cut
     expected = every_window(docs, items)
-    assert len(expected) > 40
+    assert len(expected) > 40 and len(expected & {(d, (d - 2000) // 10) for d, _ in cut}) > 40
     frame = spark.createDataFrame([(d, t, 1) for d, t in docs], "doc_id long, text string, item_id int")
     got = benchmark_matches(frame, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
 
 
+def test_text_shorter_than_the_item():
+    words = [f"w{i}" for i in range(39)]
+    index = ItemIndex([(1, " ".join(words))])
+    assert index.matches(" ".join(words[:-1]), 80) == [(1, 34 / 35, 0, 38)]
+    assert index.matches(" ".join(words[:32]), 80) == [(1, 28 / 35, 0, 32)]
+    assert index.matches(" ".join(words[:31]), 80) == []
+
+
 def test_position_and_empty_tables(spark):
     item = "one two three four five six"
     assert ItemIndex([(1, item)]).matches("zero zero, " + item + " seven", 80) == [(1, 1.0, 2, 6)]
