@@ -1,10 +1,11 @@
 """Documents that contain benchmark items, found by SimHash over windows of each item's size.
 
-Both sides are lower-cased words without punctuation. For an item of ``n`` words, each window of ``n``
-words gets a 64-bit SimHash of its five-word shingles, weighted by how often they occur. Item
-fingerprints are indexed by each of their eight bytes, every byte with all values within two bits of
-it: a fingerprint within 23 bits of an item differs from it by at most two bits in some byte, so a look-up of
-eight bytes finds all items in that radius. A candidate then counts only if the weighted Jaccard
+Both sides are lower-cased words without punctuation; in scripts written without spaces between words,
+each character counts as a word. Items of fewer than five words must occur word for word. For a longer
+item of ``n`` words, each window of ``n`` words gets a 64-bit SimHash of its five-word shingles, weighted
+by how often they occur. Item fingerprints are indexed by each of their eight bytes, every byte with all
+values within two bits of it: a fingerprint within 23 bits of an item differs from it by at most two bits
+in some byte, so a look-up of eight bytes finds all items in that radius. A candidate then counts only if the weighted Jaccard
 similarity of its shingles with the item's is high enough. A text shorter than the item is one window
 as a whole, so an item that was cut short is found as well.
 
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 from bizframes.sources.tables import load_table
 
-WORDS = re.compile(r"[^\W_]+")
+# Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[^\W_{_UNSPACED}]+|(?!_)\w")
 WIDTH = 5
 # Bits in which a window's fingerprint may differ from an item's. Two sets of shingles with similarity
 # 0.8 differ in 10 bits on average, with a standard deviation of 3.
@@ -56,17 +59,21 @@ def byte_neighbours() -> list[np.ndarray]:
 
 
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint; items of fewer than five words are left out."""
+    """Benchmark items by shingle and by fingerprint; those of fewer than five words by the hash of all their words."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.words: dict[str, int] = {}
         sizes: dict[int, list[tuple[int, np.ndarray]]] = {}
         known = []
+        self.short: dict[int, dict[int, list[int]]] = {}
         for item, text in items:
             words = words_of(text)
-            if len(words) >= WIDTH:
-                for w in words:
-                    self.words.setdefault(w, xxhash.xxh3_64_intdigest(w) | 1)
+            for w in words:
+                self.words.setdefault(w, xxhash.xxh3_64_intdigest(w) | 1)
+            if 0 < len(words) < WIDTH:
+                whole = int(self.shingles(self.ids(words), len(words))[0])
+                self.short.setdefault(len(words), {}).setdefault(whole, []).append(item)
+            elif words:
                 shingles = self.shingles(self.ids(words))
                 sizes.setdefault(len(words), []).append((item, shingles))
                 known.append(shingles)
@@ -88,11 +95,11 @@ class ItemIndex:
         return np.fromiter((get(w, 0) for w in words), np.uint64, len(words))
 
     @staticmethod
-    def shingles(ids: np.ndarray) -> np.ndarray:
-        """A hash for each five consecutive words; zero where one of them is in no item."""
-        count = max(0, len(ids) - WIDTH + 1)
+    def shingles(ids: np.ndarray, width: int = WIDTH) -> np.ndarray:
+        """A hash for each ``width`` consecutive words; zero where one of them is in no item."""
+        count = max(0, len(ids) - width + 1)
         out, whole = np.zeros(count, np.uint64), np.ones(count, bool)
-        for k in range(WIDTH):
+        for k in range(width):
             out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + ids[k:k + count]
             whole &= ids[k:k + count] != 0
         out ^= out >> np.uint64(32)
@@ -110,12 +117,16 @@ class ItemIndex:
         """(item, similarity, first word, words) of the best window of each item that the text contains."""
         words = words_of(text)
         known_ids = self.ids(words)
+        best: dict[int, tuple[float, int, int]] = {}
+        for width, wanted in self.short.items():
+            runs, first = np.unique(self.shingles(known_ids, width), return_index=True)
+            for run, start in zip(runs.tolist(), first.tolist()):
+                best.update((item, (1.0, start, width)) for item in wanted.get(run, ()))
         shingles = self.shingles(known_ids)
         at = np.flatnonzero(shingles)
         at = at[self.is_known(shingles[at])]
         if not len(at):
-            return []
-        best: dict[int, tuple[float, int, int]] = {}
+            return [(item, *found) for item, found in sorted(best.items())]
         # Stretches of text in which any window can hold an item's shingle.
         cuts = np.flatnonzero(np.diff(at) > 2 * self.longest) + 1
         for stretch in np.split(at, cuts):
@@ -161,7 +172,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     """One row for each document and benchmark item that it contains; clean documents have none.
 
     ``similarity`` is that of the best window, which starts at word ``first_word`` and has ``n_words``
-    words: as many as the item, or the whole text if that is shorter. Null and empty texts match nothing, as do items without an id or with fewer than five words.
+    words: as many as the item, or the whole text if that is shorter. Items of fewer than five words
+    match where they occur word for word. Null and empty texts match nothing, as do items without an id.
     Rows without an id are left out. Repeated rows each give their matches.
     """
     spark = docs.sparkSession

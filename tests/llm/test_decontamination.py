@@ -18,7 +18,11 @@ def every_window(docs, items, percent=80):
         for i, item in items:
             wanted = words_of(item)
             n = len(wanted)
-            if n < 5 or not set(shingles(wanted)) & set(shingles(words)):
+            if n < 5:
+                if n and any(words[at:at + n] == wanted for at in range(len(words))):
+                    found.add((d, i))
+                continue
+            if not set(shingles(wanted)) & set(shingles(words)):
                 continue
             # A text shorter than the item is one window.
             for at in range(max(1, len(words) - n + 1)):
@@ -57,6 +61,13 @@ def test_text_shorter_than_the_item():
     assert index.matches(" ".join(words[:31]), 80) == []
 
 
+def test_short_items_and_scripts_without_spaces():
+    index = ItemIndex([(1, "Who wrote Hamlet?"), (2, "水在什么温度下会沸腾？"), (3, "水")])
+    assert index.matches("Tell me: who wrote Hamlet", 80) == [(1, 1.0, 2, 3)]
+    assert index.matches("who wrote the play Hamlet", 80) == []
+    assert index.matches("问题：水在什么温度下会沸腾", 80) == [(2, 1.0, 2, 10), (3, 1.0, 2, 1)]
+
+
 def test_position_and_empty_tables(spark):
     item = "one two three four five six"
     assert ItemIndex([(1, item)]).matches("zero zero, " + item + " seven", 80) == [(1, 1.0, 2, 6)]
