@@ -122,11 +122,11 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
 
     parts = labelled.where(~for_curve).select("x", "y").mapInArrow(own_part, "i int, v array<double>").groupBy("i").applyInArrow(summed, "i int, v array<double>")
     rows = sorted((r.i, r.v) for r in parts.collect())
-    if rows:
-        system = np.array([v for _, v in rows])
-        seen = max(1.0, system[-1, -2])
-        weights = np.linalg.solve(system[:, :-1] + RIDGE * seen * np.eye(COSINES + 1), system[:, -1])
-        model = QualityModel(mean, scale, weights, model.raw, model.curve)
+    system = np.array([v for _, v in rows])
+    if not rows or not system[-1, -2]:
+        return model
+    weights = np.linalg.solve(system[:, :-1] + RIDGE * system[-1, -2] * np.eye(COSINES + 1), system[:, -1])
+    model = QualityModel(mean, scale, weights, model.raw, model.curve)
 
     def raw(batches, model=model):
         for batch in batches:
@@ -158,13 +158,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are ignored and repeated ones
     averaged. ``learn_from`` is a condition on ``doc_id`` that picks the labelled rows to fit on. Null
-    and empty texts are scored by the same model as any other.
+    and empty texts are scored by the same model as any other. Without labelled rows for both the
+    regression and the curve, every score is 0.5 and ``predicted`` is null.
     """
     statistics = stage(with_statistics(docs), "text-statistics")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("y"))
     labelled = statistics.join(known, "doc_id")
     model = fit_quality(stage(labelled if learn_from is None else labelled.where(learn_from), "labelled-statistics"))
-    return score_quality(statistics, model).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    decided = F.col("score") >= threshold if len(model.raw) else F.lit(None)
+    return score_quality(statistics, model).withColumn("predicted", decided.cast("int"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from all labelled documents among them."""
+    """Documents that the quality classifier accepts; it learns from all labelled documents among them.
+
+    All documents stay when there are too few labels to learn from.
+    """
     return without(docs, quality_scores(docs, load_table(spark, tables_dir, "labels")).where("predicted = 0"))
 
 

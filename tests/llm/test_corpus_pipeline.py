@@ -1,7 +1,7 @@
 """The corpus pipeline: what each stage keeps, and odd rows."""
 
 from bizframes.sources.tables import load_table
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_good_quality, run
 
 
 def test_stages_keep_columns_and_odd_rows(spark, tiny_dir):
@@ -15,6 +15,12 @@ def test_stages_keep_columns_and_odd_rows(spark, tiny_dir):
     assert STAGES[-1][1](spark, kept, tiny_dir).count() == kept.count()
 
 
+def test_no_labels_keep_all_documents(spark, tiny_dir, tmp_path):
+    load_table(spark, tiny_dir, "labels").limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = load_table(spark, tiny_dir, "documents")
+    assert keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count() > 0
+
+
 def test_run(spark, tiny_dir):
     docs, out = load_table(spark, tiny_dir, "documents"), run(spark, tiny_dir)
     assert 0.4 * docs.count() < out.count() < docs.count() and out.where("size(token_ids) != n_tokens").count() == 0
