@@ -39,8 +39,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group linked by similarity 0.8 of five-word shingles."""
-    return without(docs, ngram_components(docs, width=5, percent=80).where("component_id != doc_id"))
+    """The document with the smallest id of each group linked by similarity 0.8 of five-word shingles.
+
+    Rows are told apart by a number of their own, so rows that share an id are decided on one by one.
+    """
+    numbered = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    named = numbered.where("doc_id is not null")
+    groups = stage(ngram_components(named, width=5, percent=80, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+                   .join(named.select("row", "doc_id"), "row"), "near-duplicate-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return numbered.join(groups.join(first, "row", "left_anti").select("row"), "row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

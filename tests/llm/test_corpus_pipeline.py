@@ -1,7 +1,7 @@
 """The corpus pipeline: what each stage keeps, and odd rows."""
 
 from bizframes.sources.tables import load_table
-from corpus_pipeline import STAGES, keep_good_quality, run
+from corpus_pipeline import STAGES, keep_good_quality, keep_one_of_near_duplicates, run
 
 
 def test_stages_keep_columns_and_odd_rows(spark, tiny_dir):
@@ -21,6 +21,14 @@ def test_no_labels_keep_all_documents(spark, tiny_dir, tmp_path):
     assert keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count() > 0
 
 
+def test_near_duplicates_among_repeated_ids(spark, tiny_dir):
+    copied, alone, twice = "one two three four five six", "a text that no other row holds", "this row stands here two times"
+    rows = [(7, copied), (3, copied), (7, alone), (5, twice), (5, twice), (None, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], load_table(spark, tiny_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars").schema)
+    kept = [(r.doc_id, r.text) for r in keep_one_of_near_duplicates(spark, docs, tiny_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(3, copied), (7, alone), (5, twice), (None, copied)], key=str)
+
+
 def test_run(spark, tiny_dir):
     docs, out = load_table(spark, tiny_dir, "documents"), run(spark, tiny_dir)
     assert 0.4 * docs.count() < out.count() < docs.count() and out.where("size(token_ids) != n_tokens").count() == 0
