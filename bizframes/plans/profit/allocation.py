@@ -47,13 +47,16 @@ def monthly_quantity(sales: DataFrame, start, end) -> DataFrame:
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity")))
 
 
+def monthly_versions(unit_profit: DataFrame) -> DataFrame:
+    """Stored unit profit by month, NaN read as null; rows that then repeat exactly count once."""
+    return unit_profit.select(month_of("date").alias("date"), "product_id", "country_id",
+                              F.col("quantity").cast("double").alias("quantity"),
+                              nan_to_null(F.col("unit_profit").cast("double")).alias("unit_profit")).distinct()
+
+
 def stored_monthly(unit_profit: DataFrame, start, end) -> DataFrame:
-    """Stored monthly unit profit in range, NaN read as null, exact repeats dropped."""
-    return (scan_date_range(unit_profit, "date", start, end)
-            .select(F.col("date").cast("date").alias("date"), "product_id", "country_id",
-                    F.col("quantity").cast("double").alias("quantity"),
-                    nan_to_null(F.col("unit_profit").cast("double")).alias("unit_profit"))
-            .distinct())
+    """Stored monthly unit profit dated in range, by month (see ``monthly_versions``)."""
+    return monthly_versions(scan_date_range(unit_profit, "date", start, end))
 
 
 def require_one_version(monthly: DataFrame) -> None:

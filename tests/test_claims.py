@@ -6,6 +6,7 @@ import pytest
 
 from bizframes.plans.claims import cleaning as cl
 from bizframes.plans.claims import jobs, reference_sql
+from bizframes.plans.claims.rates import claim_rates
 from bizframes.session import fresh_dir
 from tests.conftest import odd_dir, scratch
 from tests.oracle import assert_same, sorted_rows
@@ -120,3 +121,14 @@ def test_exports_with_the_sheets_own_headers_load(spark, tiny_dir):
         f.write("Order ID,Claim date\nx,y\n")
     with pytest.raises(Exception):
         jobs.claims_load(spark, tiny_dir, exports_dir=folder)
+
+
+def test_an_order_with_several_claims_counts_once(spark):
+    claim = ("2025-01-01", "t", "Damaged Item", "5", "In", "5", "x")
+    # Invented claims: two kinds and one revision on order K, none on L.
+    rows = [("K", *claim, "claims_20250102_000.csv", 2), ("K", *claim[:2], "Missing Item", "-2", *claim[4:], "claims_20250102_000.csv", 3),
+            ("K", *claim[:3], "7", *claim[4:], "claims_20250103_000.csv", 2), ("Z", *claim, "claims_20250103_000.csv", 3)]
+    orders = spark.createDataFrame([("K", 1, "2025-01-05", 100.0), ("L", 1, "2025-01-09", 50.0), ("Z", 0, "2025-01-09", 1.0), ("M", 1, None, 8.0)],
+                                   "order_id string, sales_channel_id long, purchased_date string, order_total double").selectExpr("*", "CAST(purchased_date AS DATE) d").drop("purchased_date").withColumnRenamed("d", "purchased_date")
+    got = {str(r.purchase_month): tuple(r)[2:] for r in claim_rates(orders, _sheet(spark, rows)).collect()}
+    assert got == {"2025-01-01": (2, 1, 0.5, 2, 150.0, 5.0), "None": (1, 0, 0.0, 0, 8.0, 0.0)}
