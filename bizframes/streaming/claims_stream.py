@@ -1,12 +1,11 @@
 """Load claim exports continuously as CSV files land, upserting each micro-batch into the claim store.
 
-The stream is a file source over the landing folder with the declared all-text schema; each
-micro-batch is numbered per file, cleaned and enriched exactly like the batch load, and upserted
-into the bucketed claim store. Stored rows keep their export lineage and the upsert keeps the
-latest ``(export_file, export_row)`` per id, so the final store does not depend on how files were
-split into batches or in which order they arrived, and a replayed batch changes nothing. The
-checkpoint records which files each batch took, so after a restart no file is applied twice or
-skipped.
+The stream is a file source over the landing folder with all cells as text. Each micro-batch finds its
+columns by each file's own header, is cleaned and enriched exactly like the batch load, and is upserted
+into the claim store. Stored rows keep their export lineage and the upsert keeps the latest
+``(export_file, export_row)`` per id, so the final store does not depend on how files were split into
+batches or in which order they arrived, and a replayed batch changes nothing. The checkpoint records
+which files each batch took, so after a restart no file is applied twice or skipped.
 """
 
 from __future__ import annotations
@@ -15,17 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bizframes.plans.claims import cleaning as cl
-from bizframes.sources.sheet_exports import text_schema, with_file_name, with_record_numbers
+from bizframes.sources.sheet_exports import named_records, with_csv_options, with_file_name
 
 
 def claim_export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                         glob: str = "*.csv") -> DataFrame:
-    """Streaming rows of the export files landing under ``landing``, with their file names."""
-    reader = (spark.readStream.schema(text_schema(cl.SHEET_COLUMNS))
-              .option("header", True).option("enforceSchema", False)
-              .option("multiLine", True).option("quote", '"').option("escape", '"')
-              .option("mode", "FAILFAST").option("encoding", "UTF-8")
-              .option("pathGlobFilter", glob))
+    """Streaming records of the export files landing under ``landing``, with their file names."""
+    reader = with_csv_options(spark.readStream, glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_file_name(reader.csv(landing))
@@ -36,8 +31,7 @@ def start_claims_stream(spark: SparkSession, landing: str, orders: DataFrame, st
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the claim stream; returns the running query (``available_now`` drains and stops)."""
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = with_record_numbers(batch)
-        sheet = numbered.select(*[numbered[c] for c in cl.SHEET_COLUMNS], "export_file", "export_row")
+        sheet = named_records(batch, cl.SHEET_COLUMNS, cl.SHEET_HEADERS)
         cl.upsert_claims(batch.sparkSession, cl.clean_claims(sheet, orders, keep_lineage=True), store_path)
 
     writer = (claim_export_stream(spark, landing, max_files_per_trigger).writeStream

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import os
+
 import pytest
 
 from bizframes.plans.claims import cleaning as cl
@@ -108,21 +111,51 @@ def test_numbers_and_keys_keep_odd_values_apart(spark):
     assert (row.broken, row.whole) == (0.0, 12.0) and row.a != row.b
 
 
-def test_exports_with_the_sheets_own_headers_load(spark, tiny_dir):
+def _write_export(folder, name, *records):
+    with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\n").writerows(records)
+
+
+def test_exports_load_whatever_the_order_of_their_columns(spark, tiny_dir):
     order = spark.read.parquet(f"{tiny_dir}/shop_orders.parquet").where("sales_channel_id > 0").first().order_id
+    folder, store = scratch(), fresh_dir(spark, "claims-exports")
+    header = ["Order ID", "Claim date", "Claim type", "Sub claim type", "Case amount", "Cashflow Type", "Claim amount", "Reason"]
+    # Invented claims on a real order; the second file turns the columns round and has one of its own.
+    _write_export(folder, "claims_20250301_000.csv", header, [order, "2025-03-01", "t", "Damaged Item", "12.5", "In", "10", 'late,\n"very" '],
+                  [order, "2025-03-01", "t", "Missing Item", "1", "", "1", ""])
+    _write_export(folder, "claims_20250302_000.csv", ["Note", *header[::-1]], ["n", "revised", "11", "In", "13", "Missing Item", "t", "3/2/2025", order])
+    expected = {(f"{order}_1", 12.5, 10.0, 'late,\n"very" ', "2025-03-01"), (f"{order}_2", 13.0, 11.0, "revised", "2025-03-02")}
+    for _ in range(2):
+        rows = jobs.claims_load(spark, tiny_dir, store_path=store, exports_dir=folder).collect()
+        assert len(rows) == 2 and {(r.id, r.case_amount, r.claim_amount, r.reason, str(r.claim_date)) for r in rows} == expected
+
+
+def test_export_without_a_required_header_fails_naming_it(spark, tiny_dir):
     folder = scratch()
-    header = "Order ID,Claim date,Claim type,Sub claim type,Case amount,Cashflow Type,Claim amount,reason"
-    # An invented claim on a real order.
-    with open(f"{folder}/claims_20250301_000.csv", "w") as f:
-        f.write(f"{header}\n{order},2025-03-01,t,Damaged Item,12.5,In,10,late\n")
-    rows = jobs.claims_load(spark, tiny_dir, exports_dir=folder).collect()
-    assert [(r.id, r.case_amount, r.reason) for r in rows] == [(f"{order}_1", 12.5, "late")]
-    with open(f"{folder}/claims_20250302_000.csv", "w") as f:
-        f.write("Order ID,Claim date\nx,y\n")
-    with pytest.raises(Exception):
+    _write_export(folder, "claims 2.csv", ["Order ID", "Claim date", "Claim type", "Sub claim type", "Case amount", "Cashflow Type", "Reason"], ["x"] * 7)
+    with pytest.raises(Exception, match="claims 2.csv.*Claim amount"):
         jobs.claims_load(spark, tiny_dir, exports_dir=folder)
 
 
+def _stored_files(store):
+    root = store.removeprefix("file:")
+    return {d: sorted(os.listdir(f"{root}/{d}")) for d in os.listdir(root) if "=" in d}
+
+
+def test_a_day_of_claims_rewrites_only_their_order_months(spark):
+    # Invented orders, one for each month of a year, and one with an id of another form.
+    ids = [f"24{m:02d}15ABCDEFGH" for m in range(1, 13)] + ["web/1"]
+    orders = spark.createDataFrame([(i, 1, None) for i in ids], "order_id string, sales_channel_id long, purchased_date date")
+    claim = lambda i, amount, day: (i, "2025-01-01", "t", "Damaged Item", amount, "In", "5", "x", f"claims_{day}_000.csv", 2)
+    store = fresh_dir(spark, "claims-months")
+    cl.upsert_claims(spark, cl.clean_claims(_sheet(spark, [claim(i, "1", "20250101") for i in ids]), orders, keep_lineage=True), store)
+    before = _stored_files(store)
+    cl.upsert_claims(spark, cl.clean_claims(_sheet(spark, [claim(i, "2", "20250102") for i in (ids[10], ids[12])]), orders, keep_lineage=True), store)
+    after = _stored_files(store)
+    assert {d for d in after if after[d] != before.get(d)} == {"order_month=m2411", "order_month=other"}
+    assert {r.id: r.case_amount for r in cl.read_claim_store(spark, store).collect()} == {f"{i}_1": 2.0 if i in (ids[10], ids[12]) else 1.0 for i in ids}
+
+
 def test_an_order_with_several_claims_counts_once(spark):
     claim = ("2025-01-01", "t", "Damaged Item", "5", "In", "5", "x")
     # Invented claims: two kinds and one revision on order K, none on L.
