@@ -41,13 +41,9 @@ def blank_to_null(col) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def cast_strict(col, dtype: str) -> Column:
-    """ANSI cast that raises on bad values; a null integer raises too."""
-    c = as_col(col)
-    out = c.cast(dtype)
-    if dtype in ("int", "integer", "long", "bigint"):
-        out = F.when(c.isNull(), F.raise_error(F.lit("null where an integer is required"))).otherwise(out)
-    return out
+def require_integer(name: str) -> Column:
+    """A column as a long under its own name; a missing value stops the job with the column's name."""
+    return F.when(F.col(name).isNull(), F.raise_error(F.lit(f"missing {name} where one is required"))).otherwise(F.col(name).cast("bigint")).alias(name)
 
 
 def unit_rate(amount, quantity) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizframes.functions import (composite_key, dampen, dampen_condition, format_date, line_profit,
-                                 month_of, nan_to_null)
+                                 month_of, nan_to_null, require_integer)
 from bizframes.operators.quality import require_unique
 from bizframes.sources.keyed_store import read_store, write_upsert
 from bizframes.sources.tables import scan_date_range
@@ -91,6 +91,12 @@ def allocate(monthly: DataFrame, daily: DataFrame) -> DataFrame:
         composite_key("product_id", "country_id", format_date("date", "yyyyMMdd")).alias("id"))
 
 
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Allocated rows, where a missing product, country or quantity stops the job that computes them."""
+    needed = {"product_id", "country_id", "quantity"}
+    return rows.select(*[require_integer(c) if c in needed else F.col(c) for c in rows.columns])
+
+
 def allocate_stored(unit_profit: DataFrame, sales: DataFrame, start, end, check: bool = True) -> DataFrame:
     """Allocation from stored monthly unit profit over ``[start, end]``.
 

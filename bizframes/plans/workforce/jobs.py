@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from bizframes.operators import attrition as att
 from bizframes.operators.frames import top_k
+from bizframes.plans.workforce import risk
+from bizframes.session import fresh_dir, stage
 from bizframes.sources.tables import load_table
 
 EMPLOYEE_SURVEY_QUESTIONS = {
@@ -136,3 +138,23 @@ def monthly_income_percentiles_approx(spark: SparkSession, tables_dir: str,
             .select("Department", "num_employees",
                     *[F.col("__p")[i].cast("bigint").alias(name)
                       for i, name in enumerate(["p25", "p50", "p75", "p90"])]))
+
+
+def _leave_probabilities(spark, tables_dir):
+    surveys = [load_table(spark, tables_dir, name) for name in ("employee_surveys", "manager_surveys")]
+    return risk.leave_probabilities(stage(risk.risk_features(_employees(spark, tables_dir), *surveys), "attrition-features"))
+
+
+def attrition_risk_scoring(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """How likely each current employee (``Attrition`` exactly ``'No'``) is to leave.
+
+    The model's accuracy on held-out employees is written to ``report_path``.
+    """
+    scores, report = _leave_probabilities(spark, tables_dir)
+    report.write.mode("overwrite").parquet(report_path or fresh_dir(spark, "attrition-risk-report"))
+    return scores.where(F.col("left") == 0).select("EmployeeID", "leave_probability")
+
+
+def attrition_risk_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of employees held out of the risk model's training, and the share it labels right."""
+    return _leave_probabilities(spark, tables_dir)[1]
