@@ -9,8 +9,9 @@ Report files are downloaded into one folder per feed. The stream lists new workb
    and the log does not depend on how files were split into batches;
 3. reads the ``Shop Ranking`` sheet of just those workbooks as text grids,
    prepends one capture time, and writes them as the batch's own partition of the log; workbooks
-   without the sheet go to the rejects log with the reason, and the logged file names go to a
-   small index that step 2 reads.
+   without the sheet go to the rejects log with the reason. The names of all of them, unreadable ones
+   too, go to a small index that step 2 reads: a workbook that can't be read still is the newest of its
+   feed, so an older one landing after it isn't logged, in the same batch or a later one.
 
 A replayed batch overwrites its own partition, so the log holds each batch once; the checkpoint
 records which files each batch took, so a restart neither skips nor repeats a file.
@@ -76,8 +77,8 @@ def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejec
     """Start the tracker; returns the running query (``available_now`` drains and stops,
     ``processing_time`` polls on a schedule instead).
 
-    ``index_path`` (default: beside the log, suffixed ``-files``) keeps one row per logged file and
-    batch, so deciding what is new reads that small index rather than the log's rows.
+    ``index_path`` (default: beside the log, suffixed ``-files``) keeps one row per file chosen for
+    the log and batch, so deciding what is new reads that small index rather than the log's rows.
     """
     index = index_path or f"{log_path.rstrip('/')}-files"
 
@@ -98,7 +99,7 @@ def start_report_tracker(spark: SparkSession, landing: str, log_path: str, rejec
         bad = grids.where(F.col("error").isNotNull()).select("feed", "file_name", F.col("error").alias("reason"))
         append_snapshot(stamp(ok, at, CAPTURE_COLUMN), log_path, batch_id)
         append_snapshot(bad, rejects_path, batch_id)
-        append_snapshot(ok.select("feed", "file_name").distinct(), index, batch_id)
+        append_snapshot(grids.select("feed", "file_name").distinct(), index, batch_id)
 
     writer = (report_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream
               .foreachBatch(log_batch).option("checkpointLocation", checkpoint))
