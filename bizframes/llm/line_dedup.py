@@ -23,6 +23,7 @@ import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bizframes.llm.storage import resolve
 from bizframes.session import fresh_dir, stage
@@ -182,8 +183,11 @@ class LineIndex:
         return path
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LineIndex:
-        """The index with these documents too. Their ids must not be in it; rows without an id are left out."""
-        new = stage(line_references(docs, self.min_chars, id_col, text_col), "line-references")
+        """The index with these documents too. Their ids must not be in it; rows without an id are left out.
+
+        Rows that share an id are one document.
+        """
+        new = stage(line_references(docs, self.min_chars, id_col, text_col).distinct(), "line-references")
         counted = new.groupBy("key").agg(F.count("*").alias("docs"), F.max("doc").alias("last"))
         if self.references:
             counted = counted.unionByName(self._counts()).groupBy("key").agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
@@ -239,11 +243,13 @@ class LineIndex:
         """``docs`` with the repeated lines taken out of the text, and ``n_lines`` and ``n_dropped`` added.
 
         A null text is one empty line and becomes an empty text. Rows without an id are returned whole.
+        Columns of ``docs`` that are named like the two counts give way to them.
         """
         repeated = self._counts().where(F.col("docs") >= self.min_docs).select("key", "last")
         lost = (self._maybe_repeated(line_references(docs, self.min_chars, id_col, text_col)).join(repeated, "key")
                 .where("doc != last").groupBy("doc").agg(F.collect_list("key").alias("lost")))
-        min_chars, others = self.min_chars, [c for c in docs.columns if c != text_col]
+        kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+        min_chars, others = self.min_chars, [c for c in kept if c != text_col]
 
         def run(batches):
             for batch in batches:
@@ -259,9 +265,9 @@ class LineIndex:
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(dropped, pa.int64())],
                                                  names=["row", "text", "n_lines", "n_dropped"])
         rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
-        row_type = rows.schema["row"].dataType.simpleString()
-        cleaned = rows.join(lost, "doc", "left").select("row", "body", "lost").mapInArrow(run, f"row {row_type}, text string, n_lines long, n_dropped long")
-        return cleaned.select(*[F.col("text").alias(text_col) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns], "n_lines", "n_dropped")
+        result = T.StructType([rows.schema["row"], *T.StructType.fromDDL("text string, n_lines long, n_dropped long")])
+        cleaned = rows.join(lost, "doc", "left").select("row", "body", "lost").mapInArrow(run, result)
+        return cleaned.select(*[F.col("text").alias(text_col) if c == text_col else F.col(f"row.`{c}`") for c in kept], "n_lines", "n_dropped")
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

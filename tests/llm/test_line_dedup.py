@@ -43,6 +43,15 @@ def test_clean_insert_and_delete(spark):
     assert as_dict(index.clean(frame([(None, NOTE)]))) == {None: (1, 0, NOTE)}
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    line = "a line of more than twenty characters"
+    # Two documents hold the line; one of them is stored twice.
+    docs = spark.createDataFrame([(1, line, 5, "x"), (1, line, 5, "x"), (2, line, 5, "x")], "doc_id long, text string, n_lines int, `my col` string")
+    cleaned = LineIndex(spark).insert(docs).clean(docs)
+    assert cleaned.columns == ["doc_id", "text", "my col", "n_lines", "n_dropped"]
+    assert [tuple(r)[1:] for r in cleaned.collect()] == [(line, "x", 1, 0)] * 3
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert LineIndex(spark).insert(docs).clean(docs).count() == 0
