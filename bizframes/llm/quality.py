@@ -83,6 +83,11 @@ class QualityModel:
     raw: np.ndarray
     curve: np.ndarray
 
+    @property
+    def fitted(self) -> bool:
+        """Whether there were labelled rows for both the regression and the curve."""
+        return len(self.raw) > 0
+
     def cosines(self, x: np.ndarray) -> np.ndarray:
         rng = np.random.default_rng(7)
         directions = rng.normal(size=(x.shape[1], COSINES)) / BANDWIDTH
@@ -94,7 +99,7 @@ class QualityModel:
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Probabilities that the label is 1; a hundredth of the raw score keeps the order on the curve's flat parts."""
-        if not len(self.raw):
+        if not self.fitted:
             return np.full(len(x), 0.5)
         raw = self.raw_scores(x)
         return 0.99 * np.interp(raw, self.raw, self.curve) + 0.01 * (raw + 1) / 3
@@ -153,20 +158,26 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % divisor
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, threshold: float = 0.7) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` for every row of ``docs``.
+def quality_model(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> tuple[DataFrame, QualityModel]:
+    """The statistics of every row of ``docs``, and the model fitted on the labelled ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are ignored and repeated ones
-    averaged. ``learn_from`` is a condition on ``doc_id`` that picks the labelled rows to fit on. Null
-    and empty texts are scored by the same model as any other. Without labelled rows for both the
-    regression and the curve, every score is 0.5 and ``predicted`` is null.
+    averaged. ``learn_from`` is a condition on ``doc_id`` that picks the labelled rows to fit on.
     """
     statistics = stage(with_statistics(docs), "text-statistics")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("y"))
     labelled = statistics.join(known, "doc_id")
-    model = fit_quality(stage(labelled if learn_from is None else labelled.where(learn_from), "labelled-statistics"))
-    decided = F.col("score") >= threshold if len(model.raw) else F.lit(None)
-    return score_quality(statistics, model).withColumn("predicted", decided.cast("int"))
+    return statistics, fit_quality(stage(labelled if learn_from is None else labelled.where(learn_from), "labelled-statistics"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, threshold: float = 0.7) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on, else 0) for every row of ``docs``.
+
+    Null and empty texts are scored by the same model as any other. Without labelled rows for both the
+    regression and the curve, every score is 0.5.
+    """
+    scores = score_quality(*quality_model(docs, labels, learn_from))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

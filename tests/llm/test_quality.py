@@ -24,5 +24,5 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (1, "", 0.5), (None, "a few words", 0.5), (4, "x" * 100_000, 0.5)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, 1, 0), (1, 0, 0), (4, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
     assert all(0 <= r.score <= 1 for r in quality_scores(docs, labels).collect())
-    assert [(r.score, r.predicted) for r in quality_scores(docs, labels.limit(0)).collect()] == [(0.5, None)] * 4
+    assert [(r.score, r.predicted) for r in quality_scores(docs, labels.limit(0)).collect()] == [(0.5, 0)] * 4
     assert quality_scores(docs.limit(0), labels).count() == 0
