@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bizframes.llm.bpe import Remembered, byte_letters, vocabulary_path
+from bizframes.llm.bpe import byte_letters, vocabulary_path
 from bizframes.llm.storage import read_range, replacing_output, resolve
 from bizframes.session import fresh_dir, stage
 from bizframes.sources.tables import load_table
@@ -34,9 +34,26 @@ END_ID = 2
 _ENTRY = np.dtype([("fingerprint", "<u4"), ("offset", "<u8"), ("length", "<u4")])
 # Characters that the vocabulary's normaliser leaves alone or only lower-cases, one for one.
 _PLAIN = re.compile("[^\t-\r -~À-ÖØ-öø-ÿ]")
+# Parts of texts that a worker remembers with their ids, about 250 bytes each.
+REMEMBERED = 700_000
 _WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
+class WordMemory(dict):
+    """Ids by text, computed when first asked for and forgotten all at once beyond a bound."""
+
+    def __init__(self, compute):
+        self._compute = compute
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        ids = self._compute(text)
+        if len(text) <= 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
 class WordEncoder:
     """The tokenizers library's ids for a vocabulary of lower-cased words, with words remembered.
 
@@ -51,8 +68,12 @@ class WordEncoder:
         letters = {b: c for c, b in byte_letters().items()}
         model = self._library.model
         as_letters = lambda word: word if word.isascii() else "".join(letters[b] for b in word.encode())
-        self._words = Remembered(lambda word: tuple(t.id for t in model.tokenize(as_letters(word))))
-        self._chunks = Remembered(lambda chunk: tuple(chain.from_iterable(map(self._words.__getitem__, _WORDS.findall(chunk)))))
+        # One number object for each id, shared by all that is remembered.
+        numbers = list(range(self._library.get_vocab_size()))
+        word = lambda text: tuple(numbers[t.id] for t in model.tokenize(as_letters(text)))
+        words = WordMemory(word)
+        # Between two spaces stands mostly a bare word, which needs no cutting and no second place in memory.
+        self._chunks = WordMemory(lambda chunk: word(chunk) if chunk.isalpha() else tuple(chain.from_iterable(map(words.__getitem__, _WORDS.findall(chunk)))))
 
     def encode(self, text: str) -> list[int]:
         if "<|" in text or _PLAIN.search(text):
