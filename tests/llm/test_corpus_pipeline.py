@@ -5,13 +5,16 @@ from corpus_pipeline import STAGES, keep_good_quality, keep_one_of_near_duplicat
 
 
 def test_stages_keep_columns_and_odd_rows(spark, tiny_dir):
-    docs = load_table(spark, tiny_dir, "documents")
-    odd = spark.createDataFrame([(None, "no id at all", None, None, None), (10**9, None, None, "s", 0), (10**9 + 1, "", "en", None, None)], docs.schema)
+    # Names that stages use themselves, and one with a space.
+    docs = load_table(spark, tiny_dir, "documents").selectExpr("*", "doc_id AS row", "'kept' AS n_lines", "1 AS score", "source AS `my col`")
+    odd = spark.createDataFrame([(None, "no id at all", None, None, None, None, "kept", 1, None), (10**9, None, None, "s", 0, 10**9, "kept", 1, "s"),
+                                 (10**9 + 1, "", "en", None, None, 10**9 + 1, "kept", 1, None)], docs.schema)
     kept = docs.unionByName(odd)
     for _, step in STAGES[:-1]:
         before, kept = kept.count(), step(spark, kept, tiny_dir).cache()
         assert kept.columns == docs.columns and 0 < kept.count() <= before
         assert kept.where("doc_id is null").count() == 1
+        assert kept.where("row <=> doc_id and n_lines = 'kept' and score = 1 and `my col` <=> source").count() == kept.count()
     assert STAGES[-1][1](spark, kept, tiny_dir).count() == kept.count()
 
 
