@@ -110,12 +110,3 @@ def fill_from_level(df: DataFrame, value: str, level: str, within) -> DataFrame:
     joined = df.join(means, [level, *within], "left")
     return joined.withColumn(value, F.coalesce(F.col(value), F.col("mean_value"))) \
         .drop("mean_value").select(*df.columns)
-
-
-def fill_by_hierarchy(df: DataFrame, value: str, levels, within) -> DataFrame:
-    """Fill remaining nulls level by level (e.g. product group, then brand); each level's means
-    include the values filled by the level before it."""
-    out = df
-    for level in _list(levels):
-        out = fill_from_level(out, value, level, within)
-    return out

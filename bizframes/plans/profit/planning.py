@@ -126,11 +126,24 @@ def level_mean_tables(median_filled: DataFrame) -> DataFrame:
     return tables[0].unionByName(tables[1])
 
 
+def filled_with_source(grid: DataFrame) -> DataFrame:
+    """The grid with its gaps filled by the trailing median, then group and brand monthly means, and the
+    ``source`` of each unit profit (``plan`` if it was there before; null where none was found).
+
+    The median fill is staged, as each level reads it again.
+    """
+    source = F.when(F.col("unit_profit").isNotNull(), "plan")
+    filled = trailing_median_filled(grid.withColumn("source", source))
+    found = lambda name: F.coalesce("source", F.when(F.col("unit_profit").isNotNull(), name))
+    filled = stage(filled.withColumn("source", found("trailing_median")), "median-filled")
+    for level, name in zip(FILL_LEVELS, ["group_mean", "brand_mean"]):
+        filled = ts.fill_from_level(filled, "unit_profit", level, FILL_WITHIN).withColumn("source", found(name))
+    return filled.select(*GRID_COLUMNS, "source")
+
+
 def gap_filled(grid: DataFrame) -> DataFrame:
-    """Trailing-median fill, then group and brand monthly means. The median fill is staged, as each
-    level reads it again."""
-    return ts.fill_by_hierarchy(stage(trailing_median_filled(grid), "median-filled"), "unit_profit", FILL_LEVELS, FILL_WITHIN) \
-        .select(*GRID_COLUMNS)
+    """The grid with its gaps filled."""
+    return filled_with_source(grid).select(*GRID_COLUMNS)
 
 
 def require_accepted(report: DataFrame) -> None:
