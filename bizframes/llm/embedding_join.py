@@ -13,6 +13,8 @@ group of near copies never becomes a table of all its pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA
@@ -24,7 +26,10 @@ from bizframes.llm.components import Forest, connected_components
 from bizframes.session import stage
 from bizframes.sources.tables import load_table
 
-BLOCK = 2_048
+# A task holds two blocks. A block goes to a task for each partner it may link with, so few large blocks move
+# least; small tables still make enough pairs for many tasks.
+BLOCK_BYTES = 32 << 20
+LEAST_BLOCKS = 8
 LEAF = 256
 LEADING = 6
 
@@ -47,16 +52,27 @@ def _placed(axes: np.ndarray, epsilon: float):
     return run
 
 
-def _packed(batches):
-    """Consecutive vectors of the sequence as blocks, each with its box on the leading axes."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(start, BLOCK)
-            at = part.column("at").flatten().to_numpy().reshape(part.num_rows, -1)
-            ids = part.column("id").to_numpy()
-            yield pa.RecordBatch.from_pydict({
-                "block": [int(ids.min())], "low": [at.min(axis=0).tolist()], "high": [at.max(axis=0).tolist()],
-                "ids": [ids.tobytes()], "vectors": [b"".join(part.column("v").to_pylist())], "at": [at.tobytes()]})
+def _packed(size: int):
+    """Consecutive vectors of the sequence as blocks of at most ``size``, each with its box on the leading axes."""
+    def block(part: pa.Table) -> pa.RecordBatch:
+        part = part.combine_chunks()
+        at = np.array(part.column("at").to_pylist())
+        ids = part.column("id").to_numpy()
+        return pa.RecordBatch.from_pydict({
+            "block": [int(ids.min())], "low": [at.min(axis=0).tolist()], "high": [at.max(axis=0).tolist()],
+            "ids": [ids.tobytes()], "vectors": [b"".join(part.column("v").to_pylist())], "at": [at.tobytes()]})
+
+    def run(batches):
+        held, rows = [], 0
+        for batch in batches:
+            held, rows = [*held, batch], rows + batch.num_rows
+            while rows >= size:
+                table = pa.Table.from_batches(held)
+                yield block(table.slice(0, size))
+                held, rows = table.slice(size).to_batches(), rows - size
+        if rows:
+            yield block(pa.Table.from_batches(held))
+    return run
 
 
 def _apart(a: np.ndarray, b: np.ndarray) -> float:
@@ -88,6 +104,8 @@ def join_intervals(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
         linked = vectors[i:j] @ vectors[k:m].T >= least
         if same:
             np.fill_diagonal(linked, False)
+        if not linked.any():
+            continue
         counts[i:j] += linked.sum(axis=1)
         if not same:
             counts[k:m] += linked.sum(axis=0)
@@ -123,27 +141,17 @@ def _join_pair(least: float):
     return run
 
 
-def embedding_components(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row with an id.
-
-    Vectors link when their cosine is at least ``least``. Null vectors, those of length zero, those with
-    a null or non-finite component and those with another number of components than most link with
-    nothing. Ids must be distinct among the vectors that can link; rows without an id are left out.
-    """
-    every = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null")
-    sound = every.where("size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(v, x -> x != 0)")
-    common = sound.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    ids = every.select(F.col("id").alias("vec_id"))
-    if not common or common["count"] < 2:
-        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sound = sound.where(F.size("v") == common.d)
+def _links(sound: DataFrame, size: int, count: int, least: float) -> DataFrame:
+    """Links among vectors of ``size`` components: rows with a null ``b`` count those of ``a``, the others connect."""
     norm = "sqrt(aggregate(v, double(0), (s, x) -> s + x * x))"
     spread = sound.selectExpr(f"transform(v, x -> coalesce(x / nullif({norm}, 0), 0)) as v").select(array_to_vector("v").alias("v"))
-    axes = PCA(k=min(LEADING, common.d), inputCol="v").fit(spread).pc.toArray()
+    axes = PCA(k=min(LEADING, size), inputCol="v").fit(spread).pc.toArray()
     epsilon = float(np.sqrt(2 - 2 * least))
     placed = sound.mapInArrow(_placed(axes, epsilon), "id long, v binary, at array<double>, cell array<long>")
-    blocks = stage(placed.repartitionByRange(-(-common["count"] // BLOCK), "cell", "id").sortWithinPartitions("cell", "id")
-                   .mapInArrow(_packed, "block long, low array<double>, high array<double>, ids binary, vectors binary, at binary"), "vector-blocks")
+    parts = max(LEAST_BLOCKS, -(-count * size * 8 // BLOCK_BYTES))
+    # Ranges are cut by a sample, so some hold more than their share; the slack keeps those whole.
+    blocks = stage(placed.repartitionByRange(parts, "cell", "id").sortWithinPartitions("cell", "id")
+                   .mapInArrow(_packed(1 + count * 5 // (parts * 4)), "block long, low array<double>, high array<double>, ids binary, vectors binary, at binary"), "vector-blocks")
 
     # Blocks that could hold a link lie in the same or neighbouring cells of the first axis.
     boxes = blocks.select("block", "low", "high")
@@ -153,7 +161,24 @@ def embedding_components(vectors: DataFrame, least: float = 0.95, id_col: str =
     gap = "aggregate(zip_with(zip_with(low, high2, (x, y) -> x - y), zip_with(low2, high, (x, y) -> x - y), (x, y) -> greatest(x, y, double(0))), double(0), (s, x) -> s + x * x)"
     pairs = left.join(right, "cell").where("block <= other").where(F.expr(gap) <= epsilon ** 2 + 1e-9).select("block", "other").distinct()
     work = pairs.select(F.struct("block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")).join(blocks, "block")
-    found = stage(work.select("pair", "ids", "vectors", "at").groupBy("pair").applyInArrow(_join_pair(least), "a long, links long, b long"), "vector-links")
+    return stage(work.select("pair", "ids", "vectors", "at").groupBy("pair").applyInArrow(_join_pair(least), "a long, links long, b long"), "vector-links")
+
+
+def embedding_components(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every id.
+
+    Vectors with the same number of components link when their cosine is at least ``least``. Null vectors,
+    those of length zero and those with a null or non-finite component link with nothing. Rows that share an
+    id count as one, with the least of their vectors that can link; rows without an id are left out.
+    """
+    every = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null")
+    sound = every.where("size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(v, x -> x != 0)")
+    sound = stage(sound.groupBy("id").agg(F.min("v").alias("v")), "single-vectors")
+    sizes = sound.groupBy(F.size("v").alias("d")).count().where("count > 1").orderBy("d").collect()
+    ids = every.select(F.col("id").alias("vec_id")).distinct()
+    if not sizes:
+        return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    found = reduce(DataFrame.unionByName, [_links(sound.where(F.size("v") == s.d), s.d, s["count"], least) for s in sizes])
     counts = found.where("b is null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     components = connected_components(found.where("b is not null"), "a", "b").withColumnRenamed("node", "vec_id")
     return (ids.join(counts, "vec_id", "left").join(components, "vec_id", "left")
