@@ -7,7 +7,7 @@ for its distance, add up to a prediction, and a class scores by its product with
 in numpy by noise-contrastive estimation, and scoring multiplies whole batches of predictions with
 all class vectors, so every token's probability is normalised over all classes.
 
-Word counts are exact and grow with the corpus, so they stay a table. Only a fixed number of frequent
+Word counts are exact and grow with the corpus, so they stay a table. Only a bounded number of frequent
 words is sent to all tasks; every other word of a text meets its count in a join. Training reads every
 training text once, in three rounds: tasks train from the same start on their own texts, and Spark
 averages the parameters, weighted by tokens.
@@ -86,9 +86,26 @@ class Vocabulary:
         return {w: ending_class(w) for w in self.frequent} | {w: 1 + i for i, w in enumerate(own)} | {END: 0}
 
 
+def least_frequent_count(counts: DataFrame) -> int:
+    """The least count that at most ``FREQUENT`` words reach.
+
+    Counts are grouped by their ten leading binary digits, so few groups come back, however large the corpus.
+    """
+    digits = "greatest(0, length(bin(c)) - 10)"
+    groups = counts.groupBy(F.expr(f"shiftleft(shiftright(c, {digits}), {digits})").alias("least")).count().collect()
+    least, words = 1 << 62, 0
+    for group in sorted(groups, key=lambda g: -g.least):
+        words += group["count"]
+        if words > FREQUENT:
+            break
+        least = group.least
+    return least
+
+
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     sums = counts.agg(F.sum("c"), F.count("*")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(FREQUENT).collect()
+    frequent = (F.col("c") >= least_frequent_count(counts)) | (F.col("word") == F.lit(END))
+    top = sorted(counts.where(frequent).collect(), key=lambda r: (-r.c, r.word))
     known = Vocabulary({bytes(r.word): r.c for r in top}, sums[0] or 0, sums[1], np.zeros(CLASSES))
     classes = known.classes()
 

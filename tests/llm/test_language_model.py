@@ -43,6 +43,32 @@ def test_probabilities_sum_to_one():
     assert (10 ** gain * model.noise).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_equal_a_sum_over_single_tokens(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # Words of few letters, drawn so that each tends to follow the one before it in the list.
+    texts = [" ".join(f"w{(int(s) + i + int(rng.integers(3))) % 90}" for i in range(60)) for s in rng.integers(0, 90, 40)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "w1 new w2 new", ""])), "doc_id long, text string")
+    monkeypatch.setattr(language_model, "FREQUENT", 40)
+    seen, train = [], language_model.train_classes
+    monkeypatch.setattr(language_model, "train_classes", lambda encoded, vocabulary: seen.append((vocabulary, train(encoded, vocabulary))) or seen[0][1])
+    got = {r.doc_id: r.score for r in language_model_scores(docs, F.col("doc_id") < 40).collect()}
+    (vocabulary, model), = seen
+    assert 0 < len(vocabulary.frequent) <= 41
+    counts, own = Counter(t for text in texts for t in tokens(text)), vocabulary.classes()
+    total = counts.total() + 0.1 * (len(counts) + 1)
+    for doc, text in enumerate([*texts, "w1 new w2 new", ""]):
+        past, score = [0] * BEFORE, 0.0
+        for token in tokens(text):
+            chosen = 0 if token is None else own.get(token, language_model.ending_class(token))
+            predicted = sum(model.inputs[past[-1 - j]] @ model.steps[j] for j in range(BEFORE))
+            chances = model.noise * np.exp(model.outputs @ predicted + model.bias)
+            score += log10((counts[token] + 0.1) / total)
+            if counts[token]:
+                score += log10(chances[chosen] / chances.sum() / model.noise[chosen])
+            past.append(chosen)
+        assert got[doc] == pytest.approx(score, rel=1e-4)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 3), (1, "", 3), (None, "a B b", 3), (2, "b " * 40_000, 3)], "doc_id long, text string, n int")
     got = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in language_model_scores(docs, F.col("doc_id") == 1).collect())
