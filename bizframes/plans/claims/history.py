@@ -22,6 +22,8 @@ from bizframes.session import fresh_dir, remove_own_dir
 from bizframes.sources.keyed_store import finish_swap, partition_dirs, read_partitions, read_store, store_exists, write_upsert
 
 HISTORY_COLUMNS = [*cl.STORE_COLUMNS, "version", "from_file", "to_file"]
+HISTORY_SCHEMA = ("order_id string, claim_date date, case_amount double, cashflow_type string, claim_amount double, reason string, "
+                  "sub_claim_type_id long, sales_channel_id long, purchased_date date, id string, version int, from_file string, to_file string")
 
 
 def _new_exports(spark: SparkSession, sheet: DataFrame, path: str) -> DataFrame:
@@ -88,4 +90,7 @@ def add_exports(spark: SparkSession, sheet: DataFrame, orders: DataFrame, path:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The whole history; without rows as long as no export brought a claim of a known order."""
+    if not store_exists(spark, f"{path}/states"):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
     return read_store(spark, f"{path}/states").select(*HISTORY_COLUMNS)
