@@ -29,15 +29,19 @@ def call_levels(calls: DataFrame) -> DataFrame:
     """
     needs = calls.select(*KEY, F.explode(F.array_distinct("after")).alias("needed"))
     needs = stage(needs.join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi"), "call-needs")
-    degree = needs.groupBy(*KEY).agg(F.count("*").alias("needs"))
-    placed = stage(calls.select(*KEY).join(degree, KEY, "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    waiting = needs.groupBy(*KEY).agg(F.count("*").alias("open"))
+    last = placed = stage(calls.select(*KEY).join(waiting, KEY, "left_anti").withColumn("level", F.lit(0)), "call-levels")
+    level = 0
     while True:
-        met = needs.join(placed.select("conv_id", F.col("call_id").alias("needed"), "level"), ["conv_id", "needed"])
-        ready = met.groupBy(*KEY).agg(F.count("*").alias("met"), F.max("level").alias("top")).join(degree, KEY).where("met = needs")
-        following = stage(ready.select(*KEY, (F.col("top") + 1).alias("level")).join(placed, KEY, "left_anti"), "call-levels")
-        if following.isEmpty():
+        # Only the calls of the last pass can have met further needs.
+        level += 1
+        met = (needs.join(last.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"])
+               .groupBy(*KEY).agg(F.count("*").alias("met")))
+        counted = stage(waiting.join(met, KEY, "left").select(*KEY, (F.col("open") - F.coalesce("met", F.lit(0))).alias("open")), "waiting-calls")
+        last, waiting = counted.where("open = 0").select(*KEY, F.lit(level).alias("level")), counted.where("open > 0")
+        if last.isEmpty():
             return placed
-        placed = placed.unionByName(following)
+        placed = placed.unionByName(last)
 
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:
