@@ -1,11 +1,13 @@
-"""Language-model scores of texts: a log-bilinear model over word classes on top of exact word counts.
+"""Language-model scores of texts: a log-bilinear model of words in two levels on top of exact word counts.
 
-The probability of a word is that of its class given the words before it, times the word's share of its
-class. The most frequent words are classes of their own; the others share classes by their last
-letters. The class model is log-bilinear: the vectors of the preceding classes, each through a matrix
-for its distance, add up to a prediction, and a class scores by its product with that. It is trained
-in numpy by noise-contrastive estimation, and scoring multiplies whole batches of predictions with
-all class vectors, so every token's probability is normalised over all classes.
+Each word belongs to a class. The most frequent words are classes of their own; all others share classes by
+their last letters, and in each of these the more frequent words have vectors of their own, whose number
+grows with the vocabulary. The probability of a word is that of its class given the words before it, times
+its own within the class; the remaining words of a class share one vector and divide its probability by
+frequency. The model is log-bilinear: the vectors of the preceding words, each through a matrix for its
+distance, add up to a prediction, and classes and words score by their products with that. It is trained
+in numpy by noise-contrastive estimation, and scoring multiplies whole batches of predictions with all class
+vectors and with all word vectors of the token's class, so every token's probability is normalised.
 
 Word counts are exact and grow with the corpus, so they stay a table. Only a bounded number of frequent
 words is sent to all tasks; every other word of a text meets its count in a join. Training reads every
@@ -19,6 +21,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +34,26 @@ from bizframes.sources.tables import load_table
 
 END = b"\n"
 FREQUENT = 100_000
-OWN_CLASS = 447
+# Words that are classes of their own, and classes shared by words of like endings.
+SINGLE = 191
 ENDINGS = 64
-CLASSES = 1 + OWN_CLASS + ENDINGS
+# Words with vectors of their own, for each square root of the distinct words; their ids must fit two bytes.
+OWN_PER_ROOT = 4
+MOST_OWN = 60_000
 BEFORE = 4
 SIZE = 16
-BATCH = 4_096
-NOISE = 64
-RATE = 0.02
+BATCH = 2_048
+# Numbers that one block of scores holds, so that it stays in a processor's cache.
+BLOCK = 1 << 17
+NOISE = 32
+RATE = 0.04
 # Sixteenths of the training texts that each round reads; a short first round gives all tasks one start.
 ROUNDS = (1, 5, 10)
 SMOOTHING = 0.1
 
 
-def ending_class(word: bytes) -> int:
-    return 1 + OWN_CLASS + zlib.crc32(word[-3:]) % ENDINGS
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-3:]) % ENDINGS
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -69,21 +77,39 @@ def _counts_batch(held: Counter) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What every task needs to know about the counts."""
+    """What every task needs to know about the counts.
+
+    Units are what has a vector: 0 is the end, the next ``single`` are the most frequent words, then come
+    the remaining words of each ending, then the other words with vectors of their own. ``mass`` is the
+    smoothed count of each unit.
+    """
 
     frequent: dict[bytes, int]
     tokens: int
     words: int
+    single: int
     mass: np.ndarray
 
     @property
     def total(self) -> float:
         return self.tokens + SMOOTHING * (self.words + 1)
 
-    def classes(self) -> dict[bytes, int]:
-        """The class of each frequent word; 0 is the end."""
-        own = [w for w in self.frequent if w != END][:OWN_CLASS]
-        return {w: ending_class(w) for w in self.frequent} | {w: 1 + i for i, w in enumerate(own)} | {END: 0}
+    def own_words(self) -> list[bytes]:
+        own = min(MOST_OWN, self.single + int(OWN_PER_ROOT * self.words ** 0.5))
+        return [w for w in self.frequent if w != END][:own]
+
+    def rest(self, word: bytes) -> int:
+        """The unit of a word without a vector of its own."""
+        return 1 + self.single + ending(word)
+
+    def units(self) -> dict[bytes, int]:
+        """The unit of each frequent word, in the order of ``frequent``."""
+        own = {w: 1 + i + (ENDINGS if i >= self.single else 0) for i, w in enumerate(self.own_words())}
+        return {w: 0 if w == END else own[w] if w in own else self.rest(w) for w in self.frequent}
+
+    def classes(self) -> np.ndarray:
+        """The class of each unit."""
+        return np.array([*range(1 + self.single + ENDINGS), *map(self.rest, self.own_words()[self.single:])], np.int64)
 
 
 def least_frequent_count(counts: DataFrame) -> int:
@@ -106,119 +132,186 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     sums = counts.agg(F.sum("c"), F.count("*")).first()
     frequent = (F.col("c") >= least_frequent_count(counts)) | (F.col("word") == F.lit(END))
     top = sorted(counts.where(frequent).collect(), key=lambda r: (-r.c, r.word))
-    known = Vocabulary({bytes(r.word): r.c for r in top}, sums[0] or 0, sums[1], np.zeros(CLASSES))
-    classes = known.classes()
+    known = Vocabulary({bytes(r.word): r.c for r in top}, sums[0] or 0, sums[1], SINGLE, np.zeros(0))
+    units, size = known.units(), len(known.classes())
 
     def masses(batches):
-        mass = np.zeros(CLASSES)
+        mass = np.zeros(size)
         for batch in batches:
-            of = np.array([classes.get(w) if w in classes else ending_class(w) for w in batch.column("word").to_pylist()], np.int64)
-            mass += np.bincount(of, batch.column("c").to_numpy() + SMOOTHING, CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(mass)], names=["i", "mass"])
+            of = np.array([units[w] if w in units else known.rest(w) for w in batch.column("word").to_pylist()], np.int64)
+            mass += np.bincount(of, batch.column("c").to_numpy() + SMOOTHING, size)
+        yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(mass)], names=["i", "mass"])
     rows = {r.i: r.mass for r in counts.mapInArrow(masses, "i int, mass double").groupBy("i").agg(F.sum("mass").alias("mass")).collect()}
-    # A class without any training word still needs some probability.
-    return replace(known, mass=np.array([rows.get(i, 0.0) for i in range(CLASSES)]) + 1e-9)
+    # A unit without any training word still needs some probability.
+    return replace(known, mass=np.array([rows.get(i, 0.0) for i in range(size)]) + 1e-9)
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of the values of each."""
+    found = np.bincount(rows) > 0
+    distinct, width = np.flatnonzero(found), values.shape[1]
+    cells = ((np.cumsum(found) - 1) * width).take(rows)[:, None] + np.arange(width)
+    sums = np.zeros(len(distinct) * width, np.float32)
+    np.add.at(sums, cells.ravel(), values.ravel())
+    return distinct, sums.reshape(-1, width)
+
+
+def _log_gain(predicted: np.ndarray, outputs: np.ndarray, chances: np.ndarray, true: np.ndarray) -> np.ndarray:
+    """How much likelier, in logarithms, each true row of ``outputs`` is by its prediction than by ``chances``."""
+    gain, step = np.empty(len(true), np.float32), max(1, BLOCK // len(outputs))
+    chances = (chances / chances.sum()).astype(np.float32)
+    for start in range(0, len(true), step):
+        some = true[start:start + step]
+        scores = predicted[start:start + step] @ outputs.T
+        chosen = scores[np.arange(len(some)), some]
+        np.exp(scores, out=scores)
+        gain[start:start + step] = chosen - np.log(scores @ chances)
+    return gain
 
 
 @dataclass(frozen=True)
-class ClassModel:
-    """Parameters of the log-bilinear model; ``noise`` is the classes' own frequency."""
+class WordModel:
+    """Parameters of the log-bilinear model.
+
+    ``outer`` has the output vector of each class, ``inner`` that of each unit from the first ending on. Their
+    last column is a bias, as predictions end in a one.
+    """
 
-    noise: np.ndarray
+    classes: np.ndarray
+    mass: np.ndarray
     inputs: np.ndarray
     steps: np.ndarray
-    outputs: np.ndarray
-    bias: np.ndarray
+    outer: np.ndarray
+    inner: np.ndarray
 
     @classmethod
-    def start(cls, noise: np.ndarray) -> ClassModel:
-        rng = np.random.default_rng(11)
-        small = lambda *shape: rng.normal(size=shape).astype(np.float32) * 0.3
-        eye = np.stack([np.eye(SIZE, dtype=np.float32) / BEFORE] * BEFORE)
-        return cls((noise / noise.sum()).astype(np.float32), small(CLASSES, SIZE), eye, small(CLASSES, SIZE) * 0.1, np.zeros(CLASSES, np.float32))
+    def start(cls, vocabulary: Vocabulary) -> WordModel:
+        classes, rng = vocabulary.classes(), np.random.default_rng(11)
+        small = lambda rows, columns, scale: (rng.normal(size=(rows, columns)) * scale).astype(np.float32)
+        outer = classes.max() + 1
+        steps = np.tile(np.eye(SIZE, dtype=np.float32) / BEFORE, (BEFORE, 1))
+        return cls(classes, vocabulary.mass, small(len(classes), SIZE, 0.3), steps, small(outer, SIZE + 1, 0.03), small(len(classes) - outer + ENDINGS, SIZE + 1, 0.03))
+
+    @property
+    def tables(self) -> tuple[np.ndarray, ...]:
+        return self.inputs, self.steps, self.outer, self.inner
+
+    @property
+    def first_inner(self) -> int:
+        return len(self.outer) - ENDINGS
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in (self.inputs, self.steps, self.outputs, self.bias)])
-
-    def with_flat(self, values: np.ndarray) -> ClassModel:
-        parts, at = [], 0
-        for x in (self.inputs, self.steps, self.outputs, self.bias):
-            parts.append(values[at:at + x.size].reshape(x.shape).astype(np.float32))
-            at += x.size
-        return ClassModel(self.noise, *parts)
-
-    def trained(self, batches) -> tuple[ClassModel, int]:
-        """The model after one pass over (preceding classes, class) batches, by noise-contrastive estimation."""
-        rng, seen = np.random.default_rng(13), 0
-        now = [x.copy() for x in (self.inputs, self.steps, self.outputs, self.bias)]
+        return np.concatenate([x.ravel() for x in self.tables])
+
+    def with_flat(self, values: np.ndarray) -> WordModel:
+        parts = np.split(values.astype(np.float32), np.cumsum([x.size for x in self.tables])[:-1])
+        return WordModel(self.classes, self.mass, *(v.reshape(x.shape) for v, x in zip(parts, self.tables)))
+
+    def trained(self, batches) -> tuple[WordModel, int]:
+        """The model after one pass over (units, places) batches as from ``spaced``, by noise-contrastive estimation."""
+        rng, seen, first = np.random.default_rng(13), 0, self.first_inner
+        inputs, steps, outer, inner = now = [x.copy() for x in self.tables]
         squares = [np.full_like(x, 1e-8) for x in now]
-        inputs, steps, outputs, bias = now
-        cells, ratio = np.arange(SIZE), np.float32(np.log(NOISE))
-        chances = np.cumsum(self.noise, dtype=np.float64)
-        sigmoid = lambda s: 1 / (1 + np.exp(-(s - ratio).clip(-30, 30)))
-
-        def scattered(rows, values):
-            at = (rows.astype(np.int64)[:, None] * SIZE + cells).ravel()
-            return np.bincount(at, values.ravel(), CLASSES * SIZE).reshape(CLASSES, SIZE)
-
-        for before, true in batches:
-            vectors = inputs[before]
-            predicted = np.einsum("jbd,jde->be", vectors, steps, optimize=True)
-            noise = np.searchsorted(chances, rng.random(NOISE) * chances[-1]).clip(0, CLASSES - 1)
+        ratio = np.float32(np.log(NOISE))
+        summed_mass = [np.cumsum(np.bincount(self.classes, self.mass)), np.cumsum(self.mass[first:])]
+
+        def sigmoid(scores):
+            # In place, as fresh memory for each step takes longer than the sums.
+            np.exp(np.subtract(ratio, scores, out=scores), out=scores)
+            scores += 1
+            return np.reciprocal(scores, out=scores)
+
+        def move(table, rows, slope):
+            square = squares[table][rows] + slope * slope
+            squares[table][rows] = square
+            now[table][rows] -= np.float32(RATE) * slope / np.sqrt(square)
+
+        def contrast(table, mass, predicted, true):
+            """Tell true rows from noise; the slope of the predictions comes back."""
+            outputs = now[table]
+            noise = np.searchsorted(mass, rng.random(NOISE) * mass[-1]).clip(0, len(mass) - 1)
             # Both scores are relative to the noise frequency, which the full model adds back.
-            good = sigmoid((predicted * outputs[true]).sum(axis=1) + bias[true]) - 1
-            bad = sigmoid(predicted @ outputs[noise].T + bias[noise])
-            back = good[:, None] * outputs[true] + bad @ outputs[noise]
-            slopes = [
-                scattered(before.ravel(), np.concatenate([back @ steps[j].T for j in range(BEFORE)])),
-                np.stack([vectors[j].T @ back for j in range(BEFORE)]),
-                scattered(true, good[:, None] * predicted) + scattered(noise, bad.T @ predicted),
-                np.bincount(true, good, CLASSES) + np.bincount(noise, bad.sum(axis=0), CLASSES)]
-            for x, square, slope in zip(now, squares, slopes):
-                slope = (slope / len(true)).astype(np.float32)
-                square += slope * slope
-                x -= np.float32(RATE) * slope / np.sqrt(square)
+            right, wrong = outputs.take(true, axis=0), outputs.take(noise, axis=0)
+            good = sigmoid(np.einsum("be,be->b", predicted, right))[:, None] - 1
+            bad = sigmoid(predicted @ wrong.T)
+            rows, slope = _summed(np.append(true, noise), np.concatenate([good * predicted, bad.T @ predicted]))
+            slope /= np.float32(len(true))
+            move(table, rows, slope)
+            right *= good
+            right += bad @ wrong
+            return right[:, :SIZE]
+
+        for units, places in batches:
+            # Neighbours share their predecessors, so each unit's vector is read and moved once a place.
+            vectors, true = inputs.take(units, axis=0), units[places].astype(np.int64)
+            windows = np.concatenate([vectors[j:j - BEFORE] for j in range(BEFORE)], axis=1).take(places - BEFORE, axis=0)
+            predicted = np.ones((len(true), SIZE + 1), np.float32)
+            predicted[:, :SIZE] = windows @ steps
+            back = contrast(2, summed_mass[0], predicted, self.classes[true])
+            within = np.flatnonzero(true >= first)
+            if len(within):
+                back[within] += contrast(3, summed_mass[1], predicted.take(within, axis=0), true[within] - first)
+            back /= np.float32(len(true))
+            spread, slope = np.zeros((len(units) - BEFORE, SIZE), np.float32), np.zeros_like(vectors)
+            spread[places - BEFORE] = back
+            for j in range(BEFORE):
+                slope[j:j - BEFORE] += spread @ steps[j * SIZE:(j + 1) * SIZE].T
+            move(1, slice(None), windows.T @ back)
+            move(0, *_summed(units, slope))
             seen += len(true)
-        return ClassModel(self.noise, *now), seen
-
-    def log10_gain(self, before: np.ndarray, true: np.ndarray) -> np.ndarray:
-        """How much likelier, in log10, each class is after its predecessors than by frequency alone."""
-        stepped = self._stepped
-        predicted = sum(stepped[j][before[j]] for j in range(BEFORE))
-        scores = predicted @ self.outputs.T
-        scores += self.bias
-        chosen = scores[np.arange(len(true)), true]
-        np.exp(scores, out=scores)
-        return (chosen - np.log(scores @ self.noise)) / np.float32(np.log(10))
+        return WordModel(self.classes, self.mass, *now), seen
+
+    def log10_gain(self, units: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How much likelier, in log10, the unit at each place is after its predecessors than by frequency alone."""
+        true = units[places]
+        predicted = np.ones((len(true), SIZE + 1), np.float32)
+        predicted[:, :SIZE] = sum(stepped.take(units[places - BEFORE + j], axis=0) for j, stepped in enumerate(self._stepped))
+        classes = self.classes[true]
+        gain = _log_gain(predicted, self.outer, np.bincount(self.classes, self.mass), classes)
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.first_inner, len(self.outer) + 1))
+        for (members, order_of), start, end in zip(self._members, bounds, bounds[1:]):
+            if len(members) > 1 and start < end:
+                some = order[start:end]
+                gain[some] += _log_gain(predicted.take(some, axis=0), self.inner[members - self.first_inner], self.mass[members], order_of[true[some]])
+        return gain / np.float32(np.log(10))
 
     @cached_property
     def _stepped(self) -> np.ndarray:
-        return self.inputs @ self.steps
+        return self.inputs @ self.steps.reshape(BEFORE, SIZE, SIZE)
+
+    @cached_property
+    def _members(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each shared class its units, and the place of each unit among them."""
+        found = [np.flatnonzero(self.classes == c) for c in range(self.first_inner, len(self.outer))]
+        places = np.zeros(len(self.classes), np.int64)
+        for units in found:
+            places[units] = np.arange(len(units))
+        return [(units, places) for units in found]
 
 
-def preceding(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each token the classes of those before it in its text, with ends before the first."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    before = np.zeros((BEFORE, len(classes)), classes.dtype)
-    for j in range(1, BEFORE + 1):
-        before[j - 1, j:] = np.where(place[j:] >= j, classes[:-j], 0)
-    return before
+def spaced(units: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one row with ``BEFORE`` ends before each, and the places of their tokens in it."""
+    places = np.arange(len(units)) + BEFORE * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    row = np.zeros(len(units) + BEFORE * len(lengths), units.dtype)
+    row[places] = units
+    return row, places
 
 
 def _token_batches(batches):
-    """Texts as class arrays to (preceding classes, class) batches of fixed size, texts mixed."""
-    rng = np.random.default_rng(17)
-    for classes, lengths in _texts_together(batches):
-        before, order = preceding(classes, lengths), rng.permutation(len(classes))
-        for start in range(0, len(order), BATCH):
-            some = order[start:start + BATCH]
-            yield before[:, some], classes[some]
+    """Texts as unit arrays to batches of about ``BATCH`` tokens, each with its predecessors."""
+    for units, lengths in _texts_together(batches):
+        row, places = spaced(units, lengths)
+        for start in range(0, len(places), BATCH):
+            some = places[start:start + BATCH]
+            first = some[0] - BEFORE
+            yield row[first:some[-1] + 1], some - first
 
 
 def _texts_together(batches, tokens: int = 1_000_000):
     for batch in batches:
         held, size = [], 0
-        for text in batch.column("classes"):
+        for text in batch.column("units"):
             held.append(np.frombuffer(text.as_py(), np.uint16))
             size += len(held[-1])
             if size >= tokens:
@@ -228,16 +321,16 @@ def _texts_together(batches, tokens: int = 1_000_000):
             yield np.concatenate(held), np.array(list(map(len, held)))
 
 
-def train_classes(encoded: DataFrame, vocabulary: Vocabulary) -> ClassModel:
-    """Train on all rows of ``encoded`` (``row``, ``classes``), each once."""
-    model, read = ClassModel.start(vocabulary.mass), 0
+def train_words(encoded: DataFrame, vocabulary: Vocabulary) -> WordModel:
+    """Train on all rows of ``encoded`` (``row``, ``units``), each once."""
+    model, read = WordModel.start(vocabulary), 0
     place = F.pmod(F.xxhash64("row"), F.lit(sum(ROUNDS)))
     for share in ROUNDS:
         def run(batches, model=model):
             own, seen = model.trained(_token_batches(batches))
             values = np.append(own.flat().astype(np.float64), 1) * seen
             yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], names=["i", "v"])
-        part = encoded.where((place >= read) & (place < read + share)).select("classes")
+        part = encoded.where((place >= read) & (place < read + share)).select("units")
         sums = part.mapInArrow(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")["v"].to_numpy()
         if len(sums) and sums[-1] > 0:
             model = model.with_flat(sums[:-1] / sums[-1])
@@ -246,35 +339,37 @@ def train_classes(encoded: DataFrame, vocabulary: Vocabulary) -> ClassModel:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as classes, with the sum over its frequent words and a list of all others and their places."""
+    """Each text as units, with the sum over its frequent words and a list of all others and their places."""
     def run(batches):
-        known = vocabulary.classes().get
-        logs = {w: float(np.log10(c + SMOOTHING)) for w, c in vocabulary.frequent.items()}
+        position = {w: i for i, w in enumerate(vocabulary.frequent)}.get
+        units = np.array([*vocabulary.units().values()], np.uint16)
+        logs = np.log10(np.array([*vocabulary.frequent.values()]) + SMOOTHING)
         for batch in batches:
-            rows = {"classes": [], "n": [], "common": [], "common_sum": [], "words": [], "times": [], "places": []}
+            rows = {"units": [], "n": [], "common": [], "common_sum": [], "words": [], "times": [], "places": []}
             for text in batch.column("body"):
                 words = text.as_py().lower().split()
                 words.append(END)
-                found = list(map(logs.get, words))
-                at = [i for i, v in enumerate(found) if v is None]
+                found = np.fromiter(map(position, words, repeat(-1)), np.int32, len(words))
+                frequent = found >= 0
+                known, at = found[frequent], np.flatnonzero(~frequent)
+                ids = np.empty(len(words), np.uint16)
+                ids[frequent] = units[known]
                 others: dict[bytes, int] = {}
-                slots = np.array([others.setdefault(words[i], len(others)) for i in at], np.int64)
-                own = list(map(ending_class, others))
-                ids = np.array([0 if c is None else c for c in map(known, words)], np.uint16)
-                ids[at] = np.array(own, np.uint16)[slots] if at else 0
-                rows["classes"].append(ids.tobytes())
+                slots = np.array([others.setdefault(words[i], len(others)) for i in at.tolist()], np.int64)
+                ids[at] = np.array([vocabulary.rest(w) for w in others], np.uint16)[slots]
+                rows["units"].append(ids.tobytes())
                 rows["n"].append(len(words))
-                rows["common"].append(len(words) - len(at))
-                rows["common_sum"].append(sum(v for v in found if v is not None))
+                rows["common"].append(len(known))
+                rows["common_sum"].append(float(logs[known].sum()))
                 rows["words"].append(list(others))
-                rows["times"].append(np.bincount(slots, minlength=len(others)).tolist())
-                rows["places"].append(np.array(at, np.int32)[np.argsort(slots, kind="stable")].tobytes())
+                rows["times"].append(np.bincount(slots, minlength=len(others)))
+                rows["places"].append(at[np.argsort(slots, kind="stable")].astype(np.int32).tobytes())
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc"), batch.column("learn"), *(pa.array(v, k) for v, k in zip(rows.values(), kinds))],
                                              names=["row", "doc", "learn", *rows])
     kind = texts.schema["doc"].dataType.simpleString()
     return texts.select("row", "doc", "learn", "body").mapInArrow(
-        run, f"row long, doc {kind}, learn boolean, classes binary, n long, common long, common_sum double, words array<binary>, times array<int>, places binary")
+        run, f"row long, doc {kind}, learn boolean, units binary, n long, common long, common_sum double, words array<binary>, times array<int>, places binary")
 
 
 def language_model_scores(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,16 +384,15 @@ def language_model_scores(docs: DataFrame, learn_from: Column, id_col: str = "do
     counts = stage(word_counts(rows.where("learn")), "word-counts")
     vocabulary = read_vocabulary(counts)
     encoded = stage(_encoded(rows, vocabulary), "encoded-texts")
-    model = train_classes(encoded.where("learn"), vocabulary)
+    model = train_words(encoded.where("learn"), vocabulary)
 
     def gains(batches):
         """The gain of each text, and of each of its words that isn't frequent."""
         for batch in batches:
             whole, single = [], []
             of_words = zip(batch.column("times"), batch.column("places"))
-            for classes, lengths in _texts_together([batch]):
-                before = preceding(classes, lengths)
-                gain = np.concatenate([model.log10_gain(before[:, i:i + BATCH], classes[i:i + BATCH]) for i in range(0, len(classes), BATCH)]).astype(np.float64)
+            for units, lengths in _texts_together([batch]):
+                gain = model.log10_gain(*spaced(units, lengths)).astype(np.float64)
                 starts = np.cumsum(lengths) - lengths
                 whole += np.add.reduceat(gain, starts).tolist()
                 for start, (times, places) in zip(starts.tolist(), of_words):
