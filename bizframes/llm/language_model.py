@@ -45,6 +45,8 @@ SIZE = 16
 BATCH = 2_048
 # Numbers that one block of scores holds, so that it stays in a processor's cache.
 BLOCK = 1 << 17
+# Tokens scored together, so that a very long text needs no more memory than many short ones.
+SCORED = 1 << 18
 NOISE = 32
 RATE = 0.04
 # Sixteenths of the training texts that each round reads; a short first round gives all tasks one start.
@@ -392,7 +394,8 @@ def language_model_scores(docs: DataFrame, learn_from: Column, id_col: str = "do
             whole, single = [], []
             of_words = zip(batch.column("times"), batch.column("places"))
             for units, lengths in _texts_together([batch]):
-                gain = model.log10_gain(*spaced(units, lengths)).astype(np.float64)
+                row, at = spaced(units, lengths)
+                gain = np.concatenate([model.log10_gain(row, at[i:i + SCORED]) for i in range(0, len(at), SCORED)]).astype(np.float64)
                 starts = np.cumsum(lengths) - lengths
                 whole += np.add.reduceat(gain, starts).tolist()
                 for start, (times, places) in zip(starts.tolist(), of_words):
