@@ -110,6 +110,12 @@ def partition_dirs(spark: SparkSession, path: str, partition_col: str) -> list[s
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
+def count_files(spark: SparkSession, folder: str, glob: str) -> int:
+    """How many files of a folder match ``glob`` (one listing, no Spark job)."""
+    fs, pattern = _fs(spark, f"{folder}/{glob}")
+    return len(fs.globStatus(pattern) or [])
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
