@@ -12,7 +12,7 @@ one row per day on the daily side: the hot product's many lines never reach a jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizframes.functions import (composite_key, dampen, dampen_condition, format_date, line_profit,
@@ -64,33 +64,41 @@ def require_one_version(monthly: DataFrame) -> None:
     require_unique(monthly.withColumn("month", month_of("date")), MONTH_KEY, what="conflicting rows of stored monthly unit profit")
 
 
-def dampened_monthly(monthly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Monthly rows with the month's actual quantity and the dampened unit profit ``u``.
+def with_unit_profit(monthly: DataFrame, days: DataFrame) -> DataFrame:
+    """Daily rows with the dampened unit profit ``u`` of their month; null where none is stored.
 
-    ``monthly`` has ``product_id, country_id, date, quantity`` (the plan) and ``unit_profit``.
+    ``days`` has its ``month`` as a column, and each day once; its other columns stay. ``monthly`` has
+    ``product_id, country_id, date, quantity`` (the plan) and ``unit_profit``. The days are gathered by
+    month once, for the month's sold quantity and for the join alike.
     """
-    actual = (daily.groupBy("product_id", "country_id", month_of("date").alias("month"))
-              .agg(F.sum("quantity").alias("actual")))
-    m = monthly.withColumn("month", month_of("date"))
-    joined = m.join(actual, MONTH_KEY, "left")
-    plan = F.coalesce(F.col("quantity").cast("double"), F.lit(0.0))
-    return joined.select(*MONTH_KEY, dampen("unit_profit", plan, "actual").alias("u"))
+    stored = monthly.select("product_id", "country_id", month_of("date").alias("month"),
+                            F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("plan"), "unit_profit")
+    actual = F.sum("quantity").over(Window.partitionBy(*MONTH_KEY))
+    return (days.withColumn("actual", actual).join(stored, MONTH_KEY, "left")
+            .withColumn("u", dampen("unit_profit", "plan", "actual")).drop("actual", "plan", "unit_profit"))
 
 
-def allocate(monthly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Daily rows with allocated ``profit`` and ``id``."""
-    u = dampened_monthly(monthly, daily)
-    d = daily.withColumn("month", month_of("date"))
-    joined = d.join(u, MONTH_KEY, "left")
-    return joined.select(
+def day_profit() -> Column:
+    """Profit of a daily row that has its month's ``u``."""
+    return nan_to_null(line_profit("quantity", "u").cast("double"))
+
+
+def profit_rows(days: DataFrame, profit: Column) -> DataFrame:
+    """Daily rows as the daily profit table holds them, with the given ``profit`` and their ``id``."""
+    return days.select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("quantity").cast("bigint").alias("quantity"),
         "revenue", "quantity_fc", "revenue_fc", "profit_fc",
         F.col("country_id").cast("bigint").alias("country_id"), "date",
-        nan_to_null(line_profit("quantity", "u").cast("double")).alias("profit"),
+        profit.alias("profit"),
         composite_key("product_id", "country_id", format_date("date", "yyyyMMdd")).alias("id"))
 
 
+def allocate(monthly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Daily rows with allocated ``profit`` and ``id``."""
+    return profit_rows(with_unit_profit(monthly, daily.withColumn("month", month_of("date"))), day_profit())
+
+
 def complete_rows(rows: DataFrame) -> DataFrame:
     """Allocated rows, where a missing product, country or quantity stops the job that computes them."""
     needed = {"product_id", "country_id", "quantity"}

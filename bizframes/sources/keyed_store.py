@@ -126,6 +126,18 @@ def read_partitions(spark: SparkSession, path: str, names, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
+def swap_in(spark: SparkSession, merged: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the store's partitions that ``merged`` has rows in; it may itself read from the store."""
+    staged_merged = fresh_dir(spark, "upsert-merged")
+    # Rows are gathered by partition first, so a store partition gets a few large files.
+    merged.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staged_merged)
+    order = [c for c in merged.columns if c != partition_col] + [partition_col]
+    _write_note(spark, path, SWAP_NOTE, {"merged": staged_merged, "partition_col": partition_col,
+                                         "schema": StructType([merged.schema[c] for c in order]).jsonValue()})
+    finish_swap(spark, path)
+    remove_own_dir(spark, staged_merged)
+
+
 def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_col: str,
                  order_by=None, buckets: int | None = None) -> None:
     """Merge updates already staged into the store at ``path``.
@@ -158,14 +170,7 @@ def merge_staged(spark: SparkSession, staged_path, path: str, keys, partition_co
     current = read_partitions(spark, path, existing, schema) if existing else \
         spark.createDataFrame([], schema)
     merged = merge_by_key(current, staged.select(*current.columns), keys, order_by)
-    staged_merged = fresh_dir(spark, "upsert-merged")
-    # Rows are gathered by partition first, so a store partition gets a few large files.
-    merged.hint("rebalance", F.col(partition_col)).write.partitionBy(partition_col).parquet(staged_merged)
-    order = [c for c in current.columns if c != partition_col] + [partition_col]
-    _write_note(spark, path, SWAP_NOTE, {"merged": staged_merged, "partition_col": partition_col,
-                                         "schema": StructType([schema[c] for c in order]).jsonValue()})
-    finish_swap(spark, path)
-    remove_own_dir(spark, staged_merged)
+    swap_in(spark, merged, path, partition_col)
 
 
 def write_upsert(spark: SparkSession, updates: DataFrame, path: str, keys, partition_col: str,

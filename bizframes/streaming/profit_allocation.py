@@ -12,44 +12,52 @@ a failure writes the same rows, and the table doesn't depend on how lines were s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bizframes.functions import month_of
 from bizframes.plans.profit import allocation as al
 from bizframes.session import fresh_dir, remove_own_dir, stage
-from bizframes.sources.keyed_store import finish_swap, partition_dirs, read_partitions, store_exists
-from bizframes.streaming.sales_rollup import ROCKSDB_PROVIDER, running_daily_sums
+from bizframes.sources.keyed_store import finish_swap, partition_dirs, read_partitions, store_exists, swap_in
+from bizframes.streaming.sales_rollup import ROCKSDB_PROVIDER, running_daily_sums, use_state_store
 
-DAY_KEY = ["product_id", "country_id", "date"]
+# The folder of the rows whose month is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _stored_days(spark: SparkSession, store_path: str, touched: DataFrame) -> DataFrame | None:
-    """Stored daily sums of the touched months, read from those months' partitions only."""
+def _stored_rows(spark: SparkSession, store_path: str, days: DataFrame) -> DataFrame | None:
+    """Stored rows of the calendar months that ``days`` has rows in, read from those partitions only."""
     if not store_exists(spark, store_path):
         return None
     finish_swap(spark, store_path)
     # One short text for each calendar month that the batch has lines for.
-    months = {f"{al.STORE_PARTITION}={r[0]}" for r in touched.select("month").distinct().collect()}
+    months = {f"{al.STORE_PARTITION}={r[0] or NULL_PARTITION}" for r in days.select(month_of("date")).distinct().collect()}
     stored = [name for name in partition_dirs(spark, store_path, al.STORE_PARTITION) if name in months]
     if not stored:
         return None
-    return read_partitions(spark, store_path, stored, al.read_daily_profit(spark, store_path).schema).select(*al.DAILY_COLUMNS)
+    return read_partitions(spark, store_path, stored, al.read_daily_profit(spark, store_path).schema)
 
 
 def restate_months(spark: SparkSession, days: DataFrame, monthly: DataFrame, store_path: str) -> None:
     """Overwrite the given days' sums in the daily profit table and allocate their whole months anew.
 
     ``days`` has one row for each product, country and date; ``monthly`` one unit profit for each month.
+    Given and stored days are gathered by product, country and month once; there the given days replace
+    the stored ones, and months without a given day keep their stored profit.
     """
-    touched = days.select("product_id", "country_id", month_of("date").alias("month")).distinct()
-    stored = _stored_days(spark, store_path, touched)
-    if stored is not None:
-        others = (stored.withColumn("month", month_of("date")).join(touched, al.MONTH_KEY, "left_semi").drop("month")
-                  .join(days.select(*DAY_KEY), DAY_KEY, "left_anti"))
-        days = days.unionByName(others)
-    al.upsert_daily_profit(spark, al.allocate(monthly, days), store_path)
+    stored = _stored_rows(spark, store_path, days)
+    if stored is None:
+        al.upsert_daily_profit(spark, al.allocate(monthly, days), store_path)
+        return
+    given = days.select(*al.DAILY_COLUMNS, F.lit(None).cast("double").alias("profit"), F.lit(True).alias("given"))
+    both = (given.unionByName(stored.select(*al.DAILY_COLUMNS, "profit", F.lit(False).alias("given")))
+            .withColumn("month", month_of("date")).repartition(*al.MONTH_KEY))
+    version = F.row_number().over(Window.partitionBy(*al.MONTH_KEY, "date").orderBy(F.desc("given")))
+    current = both.withColumn("version", version).where(F.col("version") == 1)
+    restated = current.withColumn("restated", F.max("given").over(Window.partitionBy(*al.MONTH_KEY)))
+    rows = al.profit_rows(al.with_unit_profit(monthly, restated), F.when(F.col("restated"), al.day_profit()).otherwise(F.col("profit")))
+    swap_in(spark, rows.withColumn(al.STORE_PARTITION, month_of("date")), store_path, al.STORE_PARTITION)
 
 
 def start_profit_allocation(lines: DataFrame, unit_profit: DataFrame, store_path: str, checkpoint: str, available_now: bool = True,
@@ -62,8 +70,7 @@ def start_profit_allocation(lines: DataFrame, unit_profit: DataFrame, store_path
     spark = lines.sparkSession
     monthly = stage(al.monthly_versions(unit_profit), "stored-unit-profit")
     al.require_one_version(monthly)
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
+    use_state_store(spark, state_store)
 
     def restate_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

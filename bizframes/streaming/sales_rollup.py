@@ -60,6 +60,14 @@ def read_sales_rollup(spark: SparkSession, store_path: str) -> DataFrame:
     return read_store(spark, store_path).select(*COLUMNS)
 
 
+def use_state_store(spark: SparkSession, provider: str | None) -> None:
+    """Set the state store of queries that start from now on; ``None`` keeps the session's setting."""
+    if provider:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+        # Counting the keys costs one more lookup for each row that is written.
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+
+
 def start_daily_sales_rollup(lines: DataFrame, store_path: str, checkpoint: str,
                              available_now: bool = True, processing_time: str | None = None,
                              state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
@@ -70,8 +78,7 @@ def start_daily_sales_rollup(lines: DataFrame, store_path: str, checkpoint: str,
     here only for a new query (pass ``None`` to keep the session's setting).
     """
     spark = lines.sparkSession
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
+    use_state_store(spark, state_store)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_daily_sums(batch.sparkSession, batch, store_path)

@@ -9,7 +9,8 @@ import pytest
 from bizframes.operators.quality import DataQualityError
 from bizframes.plans.profit.allocation import read_daily_profit
 from bizframes.session import fresh_dir
-from bizframes.streaming.profit_allocation import start_profit_allocation
+from bizframes.sources import keyed_store
+from bizframes.streaming.profit_allocation import restate_months, start_profit_allocation
 from bizframes.streaming.sales_rollup import sales_line_stream
 from tests.conftest import scratch
 
@@ -50,3 +51,31 @@ def test_conflicting_unit_profit_stops_the_start(spark):
     lines = sales_line_stream(spark, scratch(), spark.createDataFrame([], LINE).schema)
     with pytest.raises(DataQualityError, match="product_id=1, country_id=1, month=2025-05-01"):
         start_profit_allocation(lines, monthly, fresh_dir(spark, "profit-stream"), fresh_dir(spark, "profit-stream-checkpoint"))
+
+
+def test_a_month_without_new_lines_keeps_its_profit(spark):
+    store, may = fresh_dir(spark, "profit-stream"), dt.date(2025, 5, 1)
+    days = "product_id long, quantity long, revenue decimal(28,2), quantity_fc long, revenue_fc decimal(28,2), profit_fc decimal(28,2), country_id long, date date"
+
+    def restate(unit_profit, *given):
+        rows = [(product, quantity, None, None, None, None, 1, dt.date(2025, 5, day)) for product, day, quantity in given]
+        monthly = spark.createDataFrame([(may, product, 1, 100.0, unit_profit) for product in (1, 2)], MONTH)
+        restate_months(spark, spark.createDataFrame(rows, days), monthly, store)
+        return {r.id: (r.quantity, r.profit) for r in read_daily_profit(spark, store).collect()}
+
+    restate(2.0, (1, 3, 4), (1, 4, 6), (2, 3, 5), (None, 3, 1))
+    # The unit profit has changed since: it holds for product 1, whose month is restated, and not for product 2.
+    assert restate(3.0, (1, 4, 7), (None, 3, 2)) == {"1_1_20250503": (4, 12.0), "1_1_20250504": (7, 21.0), "2_1_20250503": (5, 10.0),
+                                                     "_1_20250503": (2, 0.0)}
+
+
+def test_restating_writes_no_rows_apart_from_the_merged_months(spark, monkeypatch):
+    store, written = fresh_dir(spark, "profit-stream"), []
+    monthly = spark.createDataFrame([(dt.date(2025, 5, 1), 1, 1, 10.0, 2.0)], MONTH)
+    day = spark.createDataFrame([(1, 4, None, None, None, None, 1, dt.date(2025, 5, 3))],
+                                "product_id long, quantity long, revenue decimal(28,2), quantity_fc long, revenue_fc decimal(28,2), "
+                                "profit_fc decimal(28,2), country_id long, date date")
+    restate_months(spark, day, monthly, store)
+    monkeypatch.setattr(keyed_store, "fresh_dir", lambda session, label: written.append(label) or fresh_dir(session, label))
+    restate_months(spark, day, monthly, store)
+    assert written == ["upsert-merged"]
